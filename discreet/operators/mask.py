@@ -135,16 +135,21 @@ class MaskingRecipe:
         )
 
     def column_expr(self, column: str) -> Column:
+        """The column's steps composed; noise is keyed by the step's position
+        in that column's history (1 for its first step), so the same step
+        gives the same noise whatever other columns went through."""
         x = F.col(q(column))
+        position = 0
         for s in self.steps:
             if s.column != column:
                 continue
+            position += 1
             if s.kind == "round":
                 x = round_to_power_expr(x, s.exponent)
             elif s.kind == "laplace":
-                x = x + laplace_noise(self.seed, column, s.number, F.col(q(self.key)), s.scale)
+                x = x + laplace_noise(self.seed, column, position, F.col(q(self.key)), s.scale)
             elif s.kind == "gaussian":
-                x = x + gaussian_noise(self.seed, column, s.number, F.col(q(self.key)), s.scale)
+                x = x + gaussian_noise(self.seed, column, position, F.col(q(self.key)), s.scale)
             elif s.kind == "combine":
                 x = combine_expr(x, s.values, s.label)
         return x
