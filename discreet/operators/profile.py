@@ -88,30 +88,48 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(q(column)).alias("value")).filter(F.col("value").isNotNull()).distinct()
 
 
-def approx_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def _sketch_input(c: str, dtype) -> F.Column:
+    """A value the DataSketches HLL aggregate accepts (int, bigint or text)."""
+    x = F.col(q(c))
+    return x if dtype.typeName() in ("integer", "long", "string") else x.cast("string")
+
+
+def approx_cardinality(df: DataFrame, lg_config_k: int = 14, exact_below: int = 128) -> DataFrame:
     """Estimated distinct non-NULL values per column, exact for small domains.
 
-    One HyperLogLog++ pass estimates every column.  Columns estimated below
-    ``exact_below`` distinct values are then counted exactly in a second
-    pass, whose aggregation state stays small because those domains are
-    small.  Returns ``(column_name, approx_distinct)``.
+    One pass builds a DataSketches HLL sketch per column (``2 ** lg_config_k``
+    registers; relative error about 0.8% at 14).  Small domains stay in the
+    sketch's exact coupon mode; columns estimated under ``exact_below`` are
+    recounted exactly in a second pass, whose aggregation state is small
+    because those domains are.  Returns ``(column_name, approx_distinct)``.
     """
-    cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"c{i}") for i, c in enumerate(cols)]).first()
-    small = [c for i, c in enumerate(cols) if est[f"c{i}"] < exact_below]
+    fields = df.schema.fields
+    est = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f.name, f.dataType), lg_config_k)).alias(f"c{i}") for i, f in enumerate(fields)]
+    ).first()
+    small = [f.name for i, f in enumerate(fields) if (est[f"c{i}"] or 0) < exact_below]
     exact = {}
     if small:
         row = df.agg(*[F.count_distinct(q(c)).alias(f"e{i}") for i, c in enumerate(small)]).first()
         exact = {c: row[f"e{i}"] for i, c in enumerate(small)}
-    values = [float(exact.get(c, est[f"c{i}"])) for i, c in enumerate(cols)]
-    return df.sparkSession.createDataFrame(list(zip(cols, values)), "column_name string, approx_distinct double")
+    values = [float(exact.get(f.name, est[f"c{i}"] or 0)) for i, f in enumerate(fields)]
+    return df.sparkSession.createDataFrame(
+        list(zip([f.name for f in fields], values)), "column_name string, approx_distinct double"
+    )
+
 
+def approx_distinct_tuples(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct tuples (NULL a value) without grouping: ``(rows, approx_classes)``.
 
-def approx_distinct_tuples(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tuples (NULL a value) without grouping: ``(rows, approx_classes)``."""
+    Each tuple is hashed to 64 bits together with its NULL flags (so
+    ``(NULL, 1)`` and ``(1, NULL)`` differ) and fed to one HLL sketch.
+    """
+    parts = []
+    for c in columns:
+        parts += [F.col(q(c)), F.col(q(c)).isNull()]
     return df.agg(
         F.count("*").cast("long").alias("rows"),
-        F.approx_count_distinct(F.struct(*[F.col(q(c)) for c in columns]), rsd).cast("double").alias("approx_classes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*parts), lg_config_k)).cast("double").alias("approx_classes"),
     )
 
 
@@ -204,8 +222,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     vx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
     cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
-    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    return sums.select("col_a", "col_b", F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
+    # Clamp rounding overshoot inside the defined branch: greatest/least skip NULLs.
+    clamped = F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
+    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), clamped)
+    return sums.select("col_a", "col_b", r.alias("r"))
 
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
