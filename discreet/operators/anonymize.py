@@ -172,20 +172,25 @@ def hierarchy_level_table(
     cells = _base_cells(df, qi, sa)
     table = cells
     labels = {}
+    # One lookup row per (attribute, value): its labels ordered by level.
+    # The hierarchy is a reference table; one count bounds every lookup.
+    lookup_all = (
+        hierarchy.filter(F.col("level") >= 1)
+        .groupBy("attribute", "value")
+        .agg(F.array_sort(F.collect_list(F.struct("level", "label"))).alias("_ls"))
+        .select("attribute", "value", F.transform("_ls", lambda x: x["label"]).alias("_ls"))
+    )
+    n_lookup = lookup_all.count()
     for i, c in enumerate(qi):
-        attr = attributes.get(c, c)
         top = tops[c]
-        lines = hierarchy.filter(F.col("attribute") == F.lit(attr))
-        pivot = lines.groupBy("value").pivot("level", list(range(1, top + 1))).agg(F.first("label"))
-        pivot = pivot.select(
-            F.col("value").alias("_hv"), *[F.col(q(str(lv))).alias(f"_h{lv}") for lv in range(1, top + 1)]
+        lookup = lookup_all.filter(F.col("attribute") == F.lit(attributes.get(c, c))).select(
+            F.col("value").alias("_hv"), "_ls"
         )
-        n = pivot.count()
-        joined = join_small(table, pivot, text_of(table[f"_q{i}"]) == F.col("_hv"), "left", n)
+        joined = join_small(table, lookup, text_of(table[f"_q{i}"]) == F.col("_hv"), "left", n_lookup)
         new_cols = [F.col(q(x)) for x in table.columns]
         new_cols.append(text_of(F.col(f"_q{i}")).alias(_label_name(i, 0)))
         for lv in range(1, top + 1):
-            label = F.lit(STAR) if lv == top else F.coalesce(F.col(f"_h{lv}"), F.lit(STAR))
+            label = F.lit(STAR) if lv == top else F.coalesce(F.get(F.col("_ls"), lv - 1), F.lit(STAR))
             new_cols.append(label.alias(_label_name(i, lv)))
         table = joined.select(new_cols)
         labels[c] = [_label_name(i, lv) for lv in range(top + 1)]
@@ -385,37 +390,40 @@ def star_lattice_scan(df: DataFrame, qi: Sequence[str], k: int, max_suppression_
 
 
 def level_lattice_scan(lt: LevelTable, k: int, max_suppression_pct: float) -> DataFrame:
-    """Every combination of levels, in one grouping-sets aggregation.
-
-    Each QI contributes its label columns below the top level; a state's
-    grouping set holds the column of its chosen level for each QI not at the
-    top (the top level is ``*`` for every value, a rolled-up column).  The
-    result has one ``INT`` level column per QI (named as the QI), ``classes``,
-    ``k``, ``failing_rows`` and ``passes``.
+    """Every combination of levels against k and the suppression budget.
+
+    The level table is expanded one QI at a time (each class once per level
+    of that QI, labels taken from a per-QI label array) and re-aggregated
+    after each step, with partial aggregation on the map side.  The work is
+    bounded by classes times states, never by rows, and the generated code
+    stays small however many states there are.  The result has one ``INT``
+    level column per QI (named as the QI), ``classes``, ``k``,
+    ``failing_rows`` and ``passes``.
     """
     qi = lt.qi
-    choice_cols = [col for c in qi for col in lt.labels[c][:-1]]
-    sets = []
-    for combo in itertools.product(*[range(lt.top(c) + 1) for c in qi]):
-        sets.append([lt.labels[c][lv] for c, lv in zip(qi, combo) if lv < lt.top(c)])
-    g = lt.table.groupingSets(sets, *choice_cols).agg(
-        F.sum(lt.count).alias("_n"), *[F.grouping(col).alias(f"g_{col}") for col in choice_cols]
+    n = len(qi)
+    # Expand one QI at a time and aggregate after each, so that coarse
+    # levels merge classes before the next QI multiplies them.
+    cur = lt.table.select(
+        *[F.array(*[F.col(col) for col in lt.labels[c]]).alias(f"_a{i}") for i, c in enumerate(qi)],
+        F.col(lt.count).alias("_c"),
     )
-    level_cols = []
-    for c in qi:
-        expr = F.lit(lt.top(c))
-        for lv in reversed(range(lt.top(c))):
-            expr = F.when(F.col(f"g_{lt.labels[c][lv]}") == 0, F.lit(lv)).otherwise(expr)
-        level_cols.append(expr.alias(c))
+    keys: list[str] = []
+    for i in range(n):
+        rest = [f"_a{j}" for j in range(i + 1, n)]
+        cur = cur.select(*keys, F.posexplode(f"_a{i}").alias(f"_v{i}", f"_l{i}"), *rest, "_c")
+        cur = cur.groupBy(*keys, f"_v{i}", f"_l{i}", *rest).agg(F.sum("_c").alias("_c"))
+        keys += [f"_v{i}", f"_l{i}"]
     total = lt.table.agg(F.sum(lt.count)).scalar()
-    per = g.select(*level_cols, "_n").groupBy(*[q(c) for c in qi]).agg(
+    per = cur.groupBy(*[f"_v{i}" for i in range(n)]).agg(
         F.count("*").cast("long").alias("classes"),
-        F.min("_n").cast("long").alias("k"),
-        F.coalesce(F.sum(F.when(F.col("_n") < k, F.col("_n"))), F.lit(0)).cast("long").alias("failing_rows"),
-        F.max("_n").alias("_max"),
+        F.min("_c").cast("long").alias("k"),
+        F.coalesce(F.sum(F.when(F.col("_c") < k, F.col("_c"))), F.lit(0)).cast("long").alias("failing_rows"),
+        F.max("_c").alias("_max"),
     )
     passes = (F.lit(100) * F.col("failing_rows") <= F.lit(max_suppression_pct) * total) & (F.col("_max") >= k)
-    return per.select(*[F.col(q(c)).cast("int").alias(c) for c in qi], "classes", "k", "failing_rows", passes.alias("passes"))
+    levels = [F.col(f"_v{i}").cast("int").alias(c) for i, c in enumerate(qi)]
+    return per.select(*levels, "classes", "k", "failing_rows", passes.alias("passes"))
 
 
 def suppression_curve(df: DataFrame, qi: Sequence[str], k_min: int = 2, k_max: int = 50) -> DataFrame:

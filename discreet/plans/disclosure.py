@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 
 from discreet.operators import risk
 from discreet.plans.screening import SCREENING_QI, SCREENING_SA, SCREENING_SOURCES, build_screening_table
-from discreet.sources.tables import read_table
+from discreet.session import job_dir
+from discreet.sources.tables import read_table, write_table
 
 
 def screening_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screening table built from the raw tables in ``data_dir``."""
-    return build_screening_table({n: read_table(spark, data_dir, n) for n in SCREENING_SOURCES})
+    """The screening table built from the raw tables in ``data_dir``.
+
+    The table is written once under a fresh folder of the checkpoint root
+    and read back: every measure that follows scans only the columns it
+    needs from stored Parquet instead of re-running the seven-table merge
+    for each aggregation and scalar subquery of its plan.
+    """
+    built = build_screening_table({n: read_table(spark, data_dir, n) for n in SCREENING_SOURCES})
+    return write_table(built, f"{job_dir(spark, 'screening')}/screening")
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def lower_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screening_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the screening table and write it; returns the written table."""
-    return write_table(screening_table(spark, data_dir), f"{job_dir(spark, 'screening_table')}/screening")
+    return screening_table(spark, data_dir)
 
 
 def qi_hierarchy_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,7 @@ class Release:
     levels: dict[str, int]
     raised: list[str]
     folder: str
+    screening: DataFrame
 
 
 def _levels_table(spark: SparkSession, qi, levels, raised) -> DataFrame:
@@ -139,7 +140,7 @@ def anonymize_screening(
     release = write_table(r.release, f"{out}/release")
     suppressed = write_table(r.suppressed, f"{out}/suppressed")
     _levels_table(spark, RELEASE_QI, r.levels, r.raised).write.mode("overwrite").json(f"{out}/levels")
-    return Release(release, suppressed, r.levels, r.raised, out)
+    return Release(release, suppressed, r.levels, r.raised, out, s)
 
 
 def screening_k_anonymize_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +150,8 @@ def screening_k_anonymize_release(spark: SparkSession, data_dir: str) -> DataFra
     release audit next to the release.
     """
     r = anonymize_screening(spark, data_dir, an.Constraint(K, MAX_SUPPRESSION_PCT), job="screening_k_anonymize")
-    write_hierarchies(spark, build_star_hierarchy(lower_screening(spark, data_dir), RELEASE_QI), f"{r.folder}/hierarchies")
-    audit = an.release_audit(lower_screening(spark, data_dir), r.release, RELEASE_QI, RELEASE_SA)
+    write_hierarchies(spark, build_star_hierarchy(r.screening, RELEASE_QI), f"{r.folder}/hierarchies")
+    audit = an.release_audit(r.screening, r.release, RELEASE_QI, RELEASE_SA)
     audit.write.mode("overwrite").json(f"{r.folder}/audit")
     return r.release
 
@@ -185,13 +186,13 @@ def suppressed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Achieved k, l and t (race) of the k-anonymous release and its suppression."""
     r = _k_release(spark, data_dir)
-    return an.release_audit(lower_screening(spark, data_dir), r.release, RELEASE_QI, RELEASE_SA)
+    return an.release_audit(r.screening, r.release, RELEASE_QI, RELEASE_SA)
 
 
 def release_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marital-status counts in the screening table, the release and the suppressed rows."""
     r = _k_release(spark, data_dir)
-    s = lower_screening(spark, data_dir)
+    s = r.screening
     before = s.groupBy(F.col("marital_status").alias("value")).agg(F.count("*").alias("screening"))
     gone = r.suppressed.groupBy(F.col("marital_status").alias("_v")).agg(F.count("*").alias("suppressed"))
     j = before.join(gone, before["value"].eqNullSafe(gone["_v"]), "left")
@@ -202,7 +203,7 @@ def release_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_information_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release QI: distinct values before and after, and the share set to ``*``."""
     r = _k_release(spark, data_dir)
-    return an.information_loss(lower_screening(spark, data_dir), r.release, RELEASE_QI)
+    return an.information_loss(r.screening, r.release, RELEASE_QI)
 
 
 def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
