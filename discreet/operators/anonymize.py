@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,11 +120,18 @@ class LevelTable:
     labels: dict[str, list[str]]
     sa: str | None = None
     count: str = "_c"
-    cardinality: dict[str, list[int]] = field(default_factory=dict)
+    _cardinality: dict[str, list[int]] | None = None
 
     def top(self, c: str) -> int:
         return len(self.labels[c]) - 1
 
+    @property
+    def cardinality(self) -> dict[str, list[int]]:
+        """Distinct labels per QI and level (NULL counted), computed on first use."""
+        if self._cardinality is None:
+            self._cardinality = _cardinalities(self)
+        return self._cardinality
+
 
 def _label_name(i: int, level: int) -> str:
     return f"_q{i}_l{level}"
@@ -149,9 +156,7 @@ def star_level_table(df: DataFrame, qi: Sequence[str], sa: str | None = None) ->
         cols.append(F.lit(STAR).alias(_label_name(i, 1)))
         labels[c] = [_label_name(i, 0), _label_name(i, 1)]
     table = cut_lineage(cells.select(cols))
-    lt = LevelTable(table, list(qi), labels, "_sv" if sa else None)
-    lt.cardinality = _cardinalities(lt)
-    return lt
+    return LevelTable(table, list(qi), labels, "_sv" if sa else None)
 
 
 def hierarchy_level_table(
@@ -194,9 +199,7 @@ def hierarchy_level_table(
             new_cols.append(label.alias(_label_name(i, lv)))
         table = joined.select(new_cols)
         labels[c] = [_label_name(i, lv) for lv in range(top + 1)]
-    lt = LevelTable(cut_lineage(table), list(qi), labels, "_sv" if sa else None)
-    lt.cardinality = _cardinalities(lt)
-    return lt
+    return LevelTable(cut_lineage(table), list(qi), labels, "_sv" if sa else None)
 
 
 def _cardinalities(lt: LevelTable) -> dict[str, list[int]]:

@@ -42,23 +42,20 @@ def _out_of_range(df: DataFrame, ranges) -> Column:
     return bad
 
 
-def quarantine(
+def flag_rows(
     tables: Mapping[str, DataFrame],
     participants: DataFrame,
     ranges: Mapping[str, list] = ITEM_RANGES,
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Split incoming rows into a quarantine table and clean rows per table.
+) -> dict[str, DataFrame]:
+    """Each table's rows with a sorted ``reasons`` array (empty when clean).
 
     Reasons: ``null_id``, ``unknown_id`` (no exact match in
-    ``participants``), ``null_time`` and ``out_of_range``.  The quarantine
-    has ``(source_table, participant_id, submitted_at, reasons)`` with the
-    reasons sorted; clean rows pass on unchanged.  The id check is a left
-    join to the distinct known ids; AQE broadcasts them when small and
+    ``participants``), ``null_time`` and ``out_of_range``.  The id check is a
+    left join to the distinct known ids; AQE broadcasts them when small and
     splits a skewed id's partition otherwise.
     """
     known = participants.select(F.col(KEY).alias("_known_id")).distinct()
-    flagged_all = None
-    clean = {}
+    out = {}
     for name, df in tables.items():
         j = df.join(known, df[KEY] == F.col("_known_id"), "left")
         reasons = F.array_sort(
@@ -72,7 +69,23 @@ def quarantine(
                 lambda x: x.isNotNull(),
             )
         )
-        flagged = j.select(*[F.col(q(c)) for c in df.columns], reasons.alias("reasons"))
+        out[name] = j.select(*[F.col(q(c)) for c in df.columns], reasons.alias("reasons"))
+    return out
+
+
+def quarantine(
+    tables: Mapping[str, DataFrame],
+    participants: DataFrame,
+    ranges: Mapping[str, list] = ITEM_RANGES,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Split incoming rows into a quarantine table and clean rows per table.
+
+    The quarantine has ``(source_table, participant_id, submitted_at,
+    reasons)`` with the reasons sorted; clean rows pass on unchanged.
+    """
+    flagged_all = None
+    clean = {}
+    for name, flagged in flag_rows(tables, participants, ranges).items():
         clean[name] = flagged.filter(F.size("reasons") == 0).drop("reasons")
         bad = flagged.filter(F.size("reasons") > 0).select(
             F.lit(name).alias("source_table"), F.col(KEY), F.col(TIME), "reasons"

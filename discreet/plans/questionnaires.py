@@ -103,14 +103,24 @@ def instrument_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing rows of the nine questionnaires with their reasons.
 
-    The quarantine table and each questionnaire's clean rows are written;
-    the quarantine is returned.
+    Each questionnaire is checked in one pass and written once, partitioned
+    by whether the row failed; clean rows (unchanged) and the quarantine
+    (source, id, time, reasons) are read back from that single write.  The
+    quarantine is returned.
     """
     tables = {n: read_table(spark, data_dir, n) for n in QUESTIONNAIRES}
-    bad, good = quality.quarantine(tables, read_table(spark, data_dir, "participants"))
+    flagged = quality.flag_rows(tables, read_table(spark, data_dir, "participants"))
     out = job_dir(spark, "intake_quarantine")
-    for name, df in good.items():
-        df.write.mode("overwrite").parquet(f"{out}/clean/{name}")
+    bad = None
+    for name, df in flagged.items():
+        df.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy("quarantined").parquet(
+            f"{out}/checked/{name}"
+        )
+        checked = spark.read.parquet(f"{out}/checked/{name}")
+        part = checked.filter("quarantined").select(
+            F.lit(name).alias("source_table"), "participant_id", "submitted_at", "reasons"
+        )
+        bad = part if bad is None else bad.unionByName(part)
     return write_table(bad, f"{out}/quarantine")
 
 
