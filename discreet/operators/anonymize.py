@@ -39,6 +39,8 @@ from discreet.session import cut_lineage
 # larger tables are joined by shuffle (with AQE's skew-join splitting).
 BROADCAST_MAX_ROWS = 1_000_000
 STAR = "*"
+# Growth of the level table allowed between two re-aggregations of a lattice scan.
+LATTICE_FAN_OUT = 8
 
 
 def _nullsafe_join_cond(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -412,11 +414,17 @@ def level_lattice_scan(lt: LevelTable, k: int, max_suppression_pct: float) -> Da
         F.col(lt.count).alias("_c"),
     )
     keys: list[str] = []
+    fan_out = 1
     for i in range(n):
         rest = [f"_a{j}" for j in range(i + 1, n)]
         cur = cur.select(*keys, F.posexplode(f"_a{i}").alias(f"_v{i}", f"_l{i}"), *rest, "_c")
-        cur = cur.groupBy(*keys, f"_v{i}", f"_l{i}", *rest).agg(F.sum("_c").alias("_c"))
         keys += [f"_v{i}", f"_l{i}"]
+        fan_out *= lt.top(qi[i]) + 1
+        # Consecutive expansions need no shuffle; re-aggregate once the rows
+        # have multiplied enough for merging to pay for an exchange.
+        if fan_out >= LATTICE_FAN_OUT or i == n - 1:
+            cur = cur.groupBy(*keys, *rest).agg(F.sum("_c").alias("_c"))
+            fan_out = 1
     total = lt.table.agg(F.sum(lt.count)).scalar()
     per = cur.groupBy(*[f"_v{i}" for i in range(n)]).agg(
         F.count("*").cast("long").alias("classes"),
