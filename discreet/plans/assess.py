@@ -89,7 +89,7 @@ def assess_file(
     sa: str | None = None,
     nulls: str = "drop",
 ) -> dict[str, DataFrame]:
-    """Load a CSV or TSV file and report what a reviewer looks at.
+    """Load a CSV or TSV file and report what an analyst looks at.
 
     Returns ``profile`` (cardinality and kind per column), ``summary``
     (rows used, uniques, k, l) and ``ranking`` (leave-one-out uniques with

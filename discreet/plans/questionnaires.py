@@ -113,11 +113,11 @@ def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "intake_quarantine")
     bad = None
     for name, df in flagged.items():
-        df.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy("quarantined").parquet(
-            f"{out}/checked/{name}"
-        )
+        # A 0/1 partition flag (partition discovery reads booleans back as text).
+        flag = (F.size("reasons") > 0).cast("int").alias("quarantined")
+        df.select("*", flag).write.mode("overwrite").partitionBy("quarantined").parquet(f"{out}/checked/{name}")
         checked = spark.read.parquet(f"{out}/checked/{name}")
-        part = checked.filter("quarantined").select(
+        part = checked.filter(F.col("quarantined") == 1).select(
             F.lit(name).alias("source_table"), "participant_id", "submitted_at", "reasons"
         )
         bad = part if bad is None else bad.unionByName(part)
