@@ -29,35 +29,6 @@ STATE_SCHEMA = "ts double, cls string"
 DELTA_SCHEMA = "cls string, delta long"
 
 
-def _order(ts: float, cls: str) -> tuple:
-    return (-math.inf if ts is None or (isinstance(ts, float) and math.isnan(ts)) else ts, cls or "")
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        ts = pdf["ts"].astype("float64").fillna(-math.inf)
-        frame = pd.DataFrame({"ts": ts, "cls": pdf["cls"].fillna("")})
-        top = frame.sort_values(["ts", "cls"]).iloc[-1]
-        cand = (float(top["ts"]), str(top["cls"]))
-        if best is None or cand > best:
-            best = cand
-    if best is None:
-        return
-    old = None
-    if state.exists:
-        ts, cls = state.get
-        old = _order(ts, cls)
-    if old is not None and best <= old:
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[1], -1))
-    rows.append((best[1], 1))
-    state.update((best[0], best[1]))
-    yield pd.DataFrame(rows, columns=["cls", "delta"])
-
-
 def class_key(columns: Sequence[Column]) -> Column:
     """One text key per class: the QI values as JSON, NULLs kept explicit."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
@@ -65,13 +36,36 @@ def class_key(columns: Sequence[Column]) -> Column:
 
 def class_deltas(stream: DataFrame, qi_columns: Sequence[Column], key: str = KEY, order: str = TIME) -> DataFrame:
     """The stream of ``(cls, delta)`` moves of participants between classes."""
+    # Defined here so that it is shipped to the workers by value, with no
+    # need for this package on their Python path.
+    def rank_key(ts: float, cls: str) -> tuple:
+        return (-math.inf if ts is None or (isinstance(ts, float) and math.isnan(ts)) else ts, cls or "")
+
+    def update(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            frame = pd.DataFrame({"ts": pdf["ts"].astype("float64").fillna(-math.inf), "cls": pdf["cls"].fillna("")})
+            top = frame.sort_values(["ts", "cls"]).iloc[-1]
+            cand = (float(top["ts"]), str(top["cls"]))
+            if best is None or cand > best:
+                best = cand
+        if best is None:
+            return
+        old = rank_key(*state.get) if state.exists else None
+        if old is not None and best <= old:
+            return
+        rows = [(old[1], -1)] if old is not None else []
+        rows.append((best[1], 1))
+        state.update((best[0], best[1]))
+        yield pd.DataFrame(rows, columns=["cls", "delta"])
+
     keyed = stream.filter(F.col(q(key)).isNotNull()).select(
         F.col(q(key)).alias("_id"),
         F.unix_micros(F.col(q(order))).cast("double").alias("ts"),
         class_key(qi_columns).alias("cls"),
     )
     return keyed.groupBy("_id").applyInPandasWithState(
-        _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
