@@ -180,3 +180,14 @@ def hierarchy_edges(df: DataFrame, column: str, history: Sequence[tuple[Sequence
         .select(F.lit(column).alias("parent"), "child")
     )
     return steps.unionByName(current).distinct()
+
+
+def combine_values(df: DataFrame, column: str, values: Sequence[object], label: object) -> DataFrame:
+    """Merge two or more categories of ``column`` under ``label`` (exact matches).
+
+    For a logged chain of merges that can be reverted, use
+    :class:`MaskingRecipe`.
+    """
+    if len(values) < 2:
+        raise ValueError("select at least two values to combine")
+    return df.withColumn(column, combine_expr(F.col(q(column)), values, label))

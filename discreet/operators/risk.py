@@ -335,3 +335,54 @@ def subset_uniques(df: DataFrame, qi: Sequence[str], min_size: int = 1) -> DataF
         "classes",
         "uniques",
     )
+
+
+def _measure(df: DataFrame, qi: Sequence[str], sa: str, columns: Sequence[str], nulls: str) -> DataFrame:
+    return disclosure_report(df, qi, [sa], nulls).select(*columns)
+
+
+def t_closeness(df: DataFrame, qi: Sequence[str], sa: str, nulls: str = "keep") -> DataFrame:
+    """One row: ``t`` (see :func:`disclosure_report`)."""
+    return _measure(df, qi, sa, ["t"], nulls)
+
+
+def alpha_k_anonymity(df: DataFrame, qi: Sequence[str], sa: str, nulls: str = "keep") -> DataFrame:
+    """One row: ``alpha`` and ``k``."""
+    return _measure(df, qi, sa, ["alpha", "k"], nulls)
+
+
+def entropy_l_diversity(df: DataFrame, qi: Sequence[str], sa: str, nulls: str = "keep") -> DataFrame:
+    """One row: ``entropy_l``, unrounded."""
+    return _measure(df, qi, sa, ["entropy_l"], nulls)
+
+
+def recursive_cl_diversity(df: DataFrame, qi: Sequence[str], sa: str, nulls: str = "keep") -> DataFrame:
+    """One row: ``recursive_c`` (NULL when l < 2)."""
+    return _measure(df, qi, sa, ["recursive_c"], nulls)
+
+
+def basic_beta_likeness(df: DataFrame, qi: Sequence[str], sa: str, nulls: str = "keep") -> DataFrame:
+    """One row: ``basic_beta``."""
+    return _measure(df, qi, sa, ["basic_beta"], nulls)
+
+
+def enhanced_beta_likeness(df: DataFrame, qi: Sequence[str], sa: str, nulls: str = "keep") -> DataFrame:
+    """One row: ``enhanced_beta`` and ``beta_cap_ok``."""
+    return _measure(df, qi, sa, ["enhanced_beta", "beta_cap_ok"], nulls)
+
+
+def delta_disclosure(df: DataFrame, qi: Sequence[str], sa: str, nulls: str = "keep") -> DataFrame:
+    """One row: ``delta`` over observed cells and ``delta_gap``."""
+    return _measure(df, qi, sa, ["delta", "delta_gap"], nulls)
+
+
+def qi_impact_distinct(df: DataFrame, qi: Sequence[str]) -> DataFrame:
+    """Distinct tuples with each QI left out, fewest first."""
+    return leave_one_out(df, qi).select("removed", "distinct_tuples").orderBy("distinct_tuples", "removed")
+
+
+def qi_impact_uniques(df: DataFrame, qi: Sequence[str], nulls: str = "keep") -> DataFrame:
+    """Uniques lost with each QI left out, by normalized difference, largest first."""
+    return leave_one_out(df, qi, nulls).select("removed", "uniques", "difference", "normalized").orderBy(
+        F.desc_nulls_last("normalized"), "removed"
+    )

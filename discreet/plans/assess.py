@@ -106,3 +106,18 @@ def assess_file(
         "summary": risk.privacy_summary(df, qi, sa, nulls),
         "ranking": risk.leave_one_out(df, qi, nulls).orderBy(F.desc("normalized"), "removed"),
     }
+
+
+def l_diversify(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, l: int, max_suppression_pct: float) -> StarRelease:
+    """k-anonymous release whose surviving classes hold at least ``l`` SA values."""
+    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, l=l), sa)
+
+
+def enforce_t_closeness(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, t: float, max_suppression_pct: float) -> StarRelease:
+    """k-anonymous release with t-closeness at most ``t`` over the surviving rows."""
+    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, t=t), sa)
+
+
+def enforce_delta_disclosure(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, delta: float, max_suppression_pct: float) -> StarRelease:
+    """k-anonymous release with delta-disclosure below ``delta`` over the surviving rows."""
+    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, delta=delta), sa)

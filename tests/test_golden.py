@@ -208,3 +208,12 @@ def test_golden_risk_table_drop(spark):
     assert r["enhanced_beta"] == pytest.approx(1.25)
     assert r["beta_cap_ok"] is True
     assert r["delta"] == pytest.approx(0.81093, abs=1e-5)
+
+
+def test_named_measures_agree_with_the_report(spark):
+    df = spark.createDataFrame(GOLDEN, "age string, sex string, dx string")
+    assert risk.t_closeness(df, ["age", "sex"], "dx").first()["t"] == pytest.approx(0.8)
+    assert risk.delta_disclosure(df, ["age", "sex"], "dx", "drop").first()["delta"] == pytest.approx(0.81093, abs=1e-5)
+    assert risk.recursive_cl_diversity(df, ["age", "sex"], "dx", "drop").first()["recursive_c"] == 3
+    merged = {r["v"] for r in mask.combine_values(spark.createDataFrame([("a",), ("b",), ("c",)], "v string"), "v", ["a", "b"], "ab").collect()}
+    assert merged == {"ab", "c"}

@@ -55,3 +55,14 @@ def test_dictionary_flatten_and_invalid_bodies(spark):
     }
     bad = {r["file_name"]: r["reason"] for r in invalid_dictionaries(bodies).collect()}
     assert bad == {"b.json": "invalid JSON", "c.json": "not a JSON object"}
+
+
+def test_read_dictionary_files(spark):
+    folder = tempfile.mkdtemp(prefix="dict-")
+    # Made-up sidecar files for the test.
+    open(f"{folder}/a.json", "w").write('{"AGE": {"Units": "years"}, "N": 3}')
+    open(f"{folder}/b.json", "w").write('{"x": ')
+    from discreet.sources.dictionary import read_dictionary
+
+    got = {(r["file_name"], r["column_name"]): r["entry"] for r in read_dictionary(spark, folder).collect()}
+    assert got == {("a.json", "AGE"): '{"Units":"years"}', ("a.json", "N"): "3"}
