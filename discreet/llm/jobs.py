@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from discreet.llm import bpe, language, lines, minhash, quality
+from discreet.llm import bpe, decontaminate, language, lines, minhash, passages, quality
 from discreet.sources.tables import read_table
 
 
@@ -52,3 +52,35 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose word pairs overlap by 80 % or more; the first of each group is kept."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of every document repeat ten words of a benchmark item, and which items those are."""
+    found = decontaminate.find_benchmark(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of 100-byte strings that stand earlier in the corpus."""
+    left = passages.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words of 20-word passages that stand earlier in the corpus."""
+    left = passages.remove_repeated_words(read_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id", F.col("n_symbols").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "n_spans"
+    )
