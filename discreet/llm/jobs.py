@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from discreet.llm import bpe, decontaminate, language, lines, minhash, passages, quality
+from discreet.llm import bpe, brown, decontaminate, language, lines, minhash, passages, quality
 from discreet.sources.tables import read_table
 
 
@@ -84,3 +84,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select(
         "doc_id", F.col("n_symbols").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "n_spans"
     )
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the documents is held out of training."""
+    scored = brown.score_texts(read_table(spark, data_dir, "documents"), fold(10) != 0)
+    return scored.select(
+        "doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
