@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from discreet.llm import bpe, brown, decontaminate, language, lines, minhash, passages, quality
+from discreet.llm import bpe, brown, decontaminate, extract, language, lines, minhash, passages, quality
 from discreet.sources.tables import read_table
 
 
@@ -40,7 +40,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that its source repeats on over a tenth of its documents."""
-    return lines.drop_boilerplate(read_table(spark, data_dir, "documents"))
+    cleaned = lines.drop_boilerplate(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,9 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = extract.extract_text(read_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

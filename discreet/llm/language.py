@@ -188,14 +188,19 @@ def train(labelled: DataFrame, per_language: int = 300, text_col: str = "text",
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
-def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(
+    docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", whole_rows: bool = False
+) -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` (0 to 1) for every text.
 
+    With ``whole_rows`` the column ``row`` holds each input row as a struct.
+
     Reads whole texts.  A text that is null or has no letter, and every text
     if the model knows no language, is ``und`` with score 0.  Repeated rows
     are judged each by itself; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    row = [F.struct(*(docs[c] for c in docs.columns)).alias("row")] if whole_rows else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *row)
     rows = rows.withColumn("letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     kind = rows.schema["id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
@@ -208,9 +213,10 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
                 lang, score = predict(machines, data, at)
             blank = ~part.column("letters").to_numpy(zero_copy_only=False)
             lang[blank], score[blank] = "und", 0.0
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(lang, pa.string()), pa.array(score)], ["id", "lang_pred", "score"]
-            )
+            values = [part.column("id"), pa.array(lang, pa.string()), pa.array(score)]
+            values += [part.column("row")] if whole_rows else []
+            yield pa.RecordBatch.from_arrays(values, ["id", "lang_pred", "score", "row"][: len(values)])
 
-    found = rows.mapInArrow(judge, f"id {kind}, lang_pred string, score double")
+    more = f", row {rows.schema['row'].dataType.simpleString()}" if whole_rows else ""
+    found = rows.mapInArrow(judge, f"id {kind}, lang_pred string, score double" + more)
     return found.withColumnRenamed("id", id_col)

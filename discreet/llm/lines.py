@@ -47,17 +47,21 @@ def drop_boilerplate(
 
     The document with the smallest id keeps its copy, so no line vanishes from
     the corpus.  A line must stand in at least ``min_docs`` documents: on a
-    site of three pages every line has a large share.  Returns ``id_col``,
-    ``site_col``, ``text_col`` without those lines, ``n_lines`` and
-    ``n_dropped``.
+    site of three pages every line has a large share.  Returns all columns of
+    ``docs``, ``text_col`` without those lines, and then ``n_lines`` and
+    ``n_dropped`` in place of any columns of these names.
 
     Blank lines stay.  A null text stays null with 0 lines.  Documents without
     a site keep all lines.  Each row counts as a page, repeated rows too; rows
     that share the smallest id all keep the line.  An empty table gives an
     empty result.
     """
+    others = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     rows = docs.select(
-        F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(text_col).cast("string").alias("text")
+        F.col(id_col).alias("id"),
+        F.col(site_col).alias("site"),
+        F.col(text_col).cast("string").alias("text"),
+        F.struct(*(docs[c] for c in others)).alias("row"),
     )
     drops = boilerplate_lines(rows.where(F.col("site").isNotNull()), max_ratio, min_docs)
     lines = F.split("text", "\n")
@@ -67,8 +71,7 @@ def drop_boilerplate(
         rows.join(drops, "site", "left")
         .withColumn("kept", F.when(F.col("drops").isNull(), lines).otherwise(kept))
         .select(
-            F.col("id").alias(id_col),
-            F.col("site").alias(site_col),
+            *(F.col("row")[c].alias(c) for c in others),
             F.array_join("kept", "\n").alias(text_col),
             F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
             F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("n_dropped"),
