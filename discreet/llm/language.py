@@ -50,7 +50,7 @@ def features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for size in (3, 4):
         gram = np.zeros(len(low), np.uint32)
         for i in range(size):
-            gram[: len(low) - i] += low[i:] * np.uint32(pow(0x01000193, i + 1, 2**32))
+            gram[: max(len(low) - i, 0)] += low[i:] * np.uint32(pow(0x01000193, i + 1, 2**32))
         gram ^= gram >> np.uint32(15)
         gram *= np.uint32(0x85EBCA6B + 2 * size)
         bucket = (gram >> np.uint32(20)).astype(np.int64)
