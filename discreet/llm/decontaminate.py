@@ -49,11 +49,14 @@ def find_places(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
         .select("item", F.col("t")[0].alias("a"), F.coalesce(F.get("t", F.lit(1)), F.col("t")[0]).alias("b"))
     )
     pairs = ranked.selectExpr("item", "a.term_id term_a", "a.at at_a", "b.term_id term_b", "b.at at_b").distinct()
-    first = index.join(pairs, index.term_id == pairs.term_a).select(
+    pairs = write_table(pairs, job_dir(index.sparkSession, "benchmark-pairs"))
+    # Stored, the short list of rare terms has a known size, so Spark can send it to the index.
+    rare = pairs.select(F.col("term_a").alias("term_id")).union(pairs.select("term_b")).distinct()
+    postings = index.join(write_table(rare, job_dir(index.sparkSession, "benchmark-rare")), "term_id")
+    first = postings.join(pairs, postings.term_id == pairs.term_a).select(
         "doc", "item", "term_b", "at_b", (F.col("pos") - F.col("at_a")).alias("shift")
     )
-    wanted = pairs.select(F.col("term_b").alias("term_id")).distinct()
-    second = index.join(wanted, "term_id").select("doc", F.col("term_id").alias("term_b"), F.col("pos").alias("pos_b"))
+    second = postings.select("doc", F.col("term_id").alias("term_b"), F.col("pos").alias("pos_b"))
     near = F.abs(F.col("pos_b") - F.col("at_b") - F.col("shift"))
     return (
         first.join(second, ["doc", "term_b"])
