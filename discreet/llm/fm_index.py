@@ -32,25 +32,32 @@ class FMIndex:
             self.levels.append((bit, packed, counts, zeros))
             last = np.concatenate([last[~ones], last[ones]])
 
-    def ranks(self, word: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """How often each word stands in the transform before each place."""
-        start = np.zeros(len(at), np.int64)
+        # Places of each word's first copy after all levels, so that a walk gives its rank.
+        every = np.arange(len(self.starts) - 1)
+        self.shift = self.starts[:-1] - self.walk(every, np.zeros(len(every), np.int64))
+
+    def walk(self, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Follow places in the transform down the levels along each word's bits."""
         for bit, packed, counts, zeros in self.levels:
-            one = (word >> bit) & 1 == 1
-            for place in (start, at := at.copy()) if bit == self.levels[0][0] else (start, at):
-                block = place >> 6
-                mask = (np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)
-                ones = counts[block] + np.bitwise_count(packed[block] & mask)
-                place[:] = np.where(one, zeros + ones, place - ones)
-        return at - start
+            block = at >> 6
+            mask = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
+            ones = counts[block] + np.bitwise_count(packed[block] & mask)
+            at = np.where((word >> bit) & 1 == 1, zeros + ones, at - ones)
+        return at
 
     def search(self, words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Matching statistics up to ``length``: the suffix range of each window ``[at, at + length)``."""
-        low, high = np.zeros(len(at), np.int64), np.full(len(at), self.size, np.int64)
-        for step in reversed(range(length)):
-            word = words[at + step]
-            both = self.ranks(np.concatenate([word, word]), np.concatenate([low, high]))
-            low, high = self.starts[word] + both[: len(at)], self.starts[word] + both[len(at) :]
+        """Matching statistics up to ``length``: the suffix range of each window ``[at, at + length)``.
+
+        A window that is down to one suffix, itself, keeps the range it has.
+        """
+        word = words[at + length - 1]
+        low, high = self.starts[word], self.starts[word + 1]
+        open_ = np.arange(len(at))
+        for step in reversed(range(length - 1)):
+            open_ = open_[high[open_] - low[open_] > 1]
+            word = words[at[open_] + step]
+            both = self.walk(np.concatenate([word, word]), np.concatenate([low[open_], high[open_]]))
+            low[open_], high[open_] = self.shift[word] + both[: len(open_)], self.shift[word] + both[len(open_) :]
         return low, high
 
 
@@ -61,5 +68,5 @@ def equal_windows(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, le
     if not len(at):
         return at, at
     words = words + 1
-    low, _ = FMIndex(words).search(words, at, length)
-    return at, low
+    low, high = FMIndex(words).search(words, at, length)
+    return at, np.where(high - low > 1, low, -1 - np.arange(len(at)))  # a single match is the window itself

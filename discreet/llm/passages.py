@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,12 +135,14 @@ def _excerpt(unit: Unit):
             lists = part.column("places")
             text = np.repeat(np.arange(part.num_rows), np.diff(lists.offsets.to_numpy()))
             place = lists.flatten()
+            if not len(place):
+                continue
             first = place.field("first").to_numpy().astype(np.int64) + at[text]
             shape = place.field("shape").to_numpy().astype(np.int64)
             size, gram = shape >> 10, first + (shape & 1023)
             last = first + size - 1 + unit.length
             key = k.ranges(sums, gram, gram + unit.gram)
-            ids = part.column("doc").to_numpy(zero_copy_only=False).astype(np.int64)[text]
+            ids = pc.fill_null(part.column("doc"), 0).to_numpy()[text]
             head = _first_of_equals(k.ranges(sums, first, last), ids, first)
             key = np.where(head, key, k.mix(key + first.astype(np.uint64)))
             raw = data.tobytes()
@@ -290,7 +293,10 @@ def remove_repeats(docs: DataFrame, unit: Unit, id_col: str = "doc_id", text_col
     places = named.mapInArrow(_propose(unit), "route long, known boolean, doc long, first int, shape int")
     shared = places.repartition(spread, "route").mapInArrow(_shared, "doc long, first int, shape int")
     listed = shared.groupBy("doc").agg(F.collect_list(F.struct("first", "shape")).alias("places"))
-    bodies = named.join(listed, "doc").mapInArrow(_excerpt(unit), "key long, doc long, first int, size int, body binary")
+    # Both joins bring the texts together by document in the same way, so Spark moves them once.
+    none = F.expr("cast(array() as array<struct<first: int, shape: int>>)")
+    found = rows.join(listed, "doc", "left").withColumn("places", F.coalesce("places", none))
+    bodies = found.mapInArrow(_excerpt(unit), "key long, doc long, first int, size int, body binary")
     marks = (
         bodies.repartition(spread, "key")
         .sortWithinPartitions("key", "doc", "first")
@@ -308,9 +314,9 @@ def remove_repeats(docs: DataFrame, unit: Unit, id_col: str = "doc_id", text_col
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, **columns: str) -> DataFrame:
     """Remove repeats of ``length`` bytes, found with suffix arrays; see ``remove_repeats``."""
-    return remove_repeats(docs, Unit(False, length, max(1, length // 4)), **columns)
+    return remove_repeats(docs, Unit(False, length, max(1, length // 5)), **columns)
 
 
 def remove_repeated_words(docs: DataFrame, length: int = 20, **columns: str) -> DataFrame:
     """Remove repeats of ``length`` words, found with full-text indexes; see ``remove_repeats``."""
-    return remove_repeats(docs, Unit(True, length, max(1, length * 2 // 5)), **columns)
+    return remove_repeats(docs, Unit(True, length, max(1, length // 4)), **columns)
