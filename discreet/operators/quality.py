@@ -50,11 +50,11 @@ def flag_rows(
     """Each table's rows with a sorted ``reasons`` array (empty when clean).
 
     Reasons: ``null_id``, ``unknown_id`` (no exact match in
-    ``participants``), ``null_time`` and ``out_of_range``.  The id check is a
-    left join to the distinct known ids; AQE broadcasts them when small and
-    splits a skewed id's partition otherwise.
+    ``participants``), ``null_time`` and ``out_of_range``.  ``participants``
+    holds each id once, so the id check is a plain left join: AQE broadcasts
+    the ids when small and splits a skewed id's partition otherwise.
     """
-    known = participants.select(F.col(KEY).alias("_known_id")).distinct()
+    known = participants.select(F.col(KEY).alias("_known_id"))
     out = {}
     for name, df in tables.items():
         j = df.join(known, df[KEY] == F.col("_known_id"), "left")

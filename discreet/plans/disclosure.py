@@ -8,6 +8,8 @@ an ordinary value in classes (the ``keep`` policy) except in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from discreet.session import job_dir
 from discreet.sources.tables import read_table, write_table
 
 
-def screening_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screening table built from the raw tables in ``data_dir``.
+def screening_table(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The screening table, or only ``columns`` of it, built from the raw tables in ``data_dir``.
+
+    With ``columns``, only the answers they come from are read, merged and
+    written.
 
     The table is written once under a fresh folder of the checkpoint root
     and read back: every measure that follows scans only the columns it
@@ -26,47 +31,52 @@ def screening_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for each aggregation and scalar subquery of its plan.
     """
     built = build_screening_table({n: read_table(spark, data_dir, n) for n in SCREENING_SOURCES})
-    return write_table(built, f"{job_dir(spark, 'screening')}/screening")
+    return write_table(built.select(*columns) if columns else built, f"{job_dir(spark, 'screening')}/screening")
+
+
+def _risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quasi-identifiers and the sensitive attribute of the screening table."""
+    return screening_table(spark, data_dir, [*SCREENING_QI, SCREENING_SA])
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.disclosure_report(screening_table(spark, data_dir), SCREENING_QI, [SCREENING_SA])
+    return risk.disclosure_report(_risk_table(spark, data_dir), SCREENING_QI, [SCREENING_SA])
 
 
 def privacy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample uniques, k and l of the screening table in one line."""
-    s = risk.privacy_summary(screening_table(spark, data_dir), SCREENING_QI, SCREENING_SA, "keep")
+    s = risk.privacy_summary(_risk_table(spark, data_dir), SCREENING_QI, SCREENING_SA, "keep")
     return s.select("uniques", "k", "l")
 
 
 def privacy_summary_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary over rows with every QI present, ignoring NULL sensitive values."""
-    return risk.privacy_summary(screening_table(spark, data_dir), SCREENING_QI, SCREENING_SA, "drop")
+    return risk.privacy_summary(_risk_table(spark, data_dir), SCREENING_QI, SCREENING_SA, "drop")
 
 
 def equivalence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every QI combination with the number of participants sharing it."""
-    return risk.class_table(screening_table(spark, data_dir), SCREENING_QI)
+    return risk.class_table(_risk_table(spark, data_dir), SCREENING_QI)
 
 
 def distinct_qi_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct QI combinations."""
-    return risk.distinct_combinations(screening_table(spark, data_dir), SCREENING_QI)
+    return risk.distinct_combinations(_risk_table(spark, data_dir), SCREENING_QI)
 
 
 def sample_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """QI combinations held by exactly one participant."""
-    return risk.sample_uniques(screening_table(spark, data_dir), SCREENING_QI)
+    return risk.sample_uniques(_risk_table(spark, data_dir), SCREENING_QI)
 
 
 def k_anonymity_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """k: the size of the smallest class."""
-    return risk.k_anonymity(screening_table(spark, data_dir), SCREENING_QI)
+    return risk.k_anonymity(_risk_table(spark, data_dir), SCREENING_QI)
 
 
 def l_diversity_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """l: the fewest distinct alcohol categories in a class."""
-    return risk.l_diversity(screening_table(spark, data_dir), SCREENING_QI, SCREENING_SA)
+    return risk.l_diversity(_risk_table(spark, data_dir), SCREENING_QI, SCREENING_SA)
 
 
 def t_closeness_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,16 +128,16 @@ def screening_all_sa_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leave_one_out_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tuples of the other seven QIs, per QI left out."""
-    loo = risk.leave_one_out(screening_table(spark, data_dir), SCREENING_QI)
+    loo = risk.leave_one_out(_risk_table(spark, data_dir), SCREENING_QI)
     return loo.select("removed", "distinct_tuples")
 
 
 def leave_one_out_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniques lost per QI left out, normalized by the QI's cardinality."""
-    loo = risk.leave_one_out(screening_table(spark, data_dir), SCREENING_QI)
+    loo = risk.leave_one_out(_risk_table(spark, data_dir), SCREENING_QI)
     return loo.select("removed", "uniques", "difference", "normalized").orderBy(F.desc("normalized"), "removed")
 
 
 def qi_subset_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes and uniques for each of the 255 non-empty QI subsets."""
-    return risk.subset_uniques(screening_table(spark, data_dir), SCREENING_QI)
+    return risk.subset_uniques(_risk_table(spark, data_dir), SCREENING_QI)

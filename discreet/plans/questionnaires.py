@@ -103,10 +103,11 @@ def instrument_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing rows of the nine questionnaires with their reasons.
 
-    Each questionnaire is checked in one pass and written once, partitioned
-    by whether the row failed; clean rows (unchanged) and the quarantine
-    (source, id, time, reasons) are read back from that single write.  The
-    quarantine is returned.
+    Each questionnaire is checked in one pass and written partitioned by
+    whether the row failed.  From that copy the clean rows go on to
+    ``clean/<questionnaire>`` with exactly the columns they came with, and the
+    failing ones to the quarantine (source, id, time, reasons), which is
+    returned.
     """
     tables = {n: read_table(spark, data_dir, n) for n in QUESTIONNAIRES}
     flagged = quality.flag_rows(tables, read_table(spark, data_dir, "participants"))
@@ -117,6 +118,7 @@ def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         flag = (F.size("reasons") > 0).cast("int").alias("quarantined")
         df.select("*", flag).write.mode("overwrite").partitionBy("quarantined").parquet(f"{out}/checked/{name}")
         checked = spark.read.parquet(f"{out}/checked/{name}")
+        checked.filter(F.col("quarantined") == 0).select(tables[name].columns).write.parquet(f"{out}/clean/{name}")
         part = checked.filter(F.col("quarantined") == 1).select(
             F.lit(name).alias("source_table"), "participant_id", "submitted_at", "reasons"
         )

@@ -44,6 +44,10 @@ def _null_tokens(df: DataFrame) -> DataFrame:
     )
 
 
+#: A decimal number, or the words that stand for infinite values.
+NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf(inity)?)\s*$"
+
+
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast text columns to int, bigint or double where every value allows it.
 
@@ -54,7 +58,9 @@ def infer_types(df: DataFrame) -> DataFrame:
     for c in df.columns:
         x = F.col(f"`{c}`")
         for t in ("int", "bigint", "double"):
-            checks.append(F.bool_and(x.isNull() | x.try_cast(t).isNotNull()).alias(f"{t}|{c}"))
+            # A cast also takes codes such as 1D or 2f for numbers; the text itself must be one.
+            number = x.try_cast(t).isNotNull() & x.rlike(NUMBER)
+            checks.append(F.bool_and(x.isNull() | number).alias(f"{t}|{c}"))
     row = df.agg(*checks).first()
     out = []
     for c in df.columns:
@@ -74,6 +80,7 @@ def scan_delimited(
     sep: str | None = None,
     schema: StructType | None = None,
     strict: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a delimited file with a header.
 
@@ -83,6 +90,10 @@ def scan_delimited(
     :func:`discreet.operators.clean.normalize_headers` to strip or shorten
     them.  With a ``schema``, values are cast to it after nulling the NA
     tokens; without one, types are inferred (an eager aggregation).
+
+    A row with fewer fields than the header is filled up with nulls.  Quoted
+    values may hold line breaks; switch ``multi_line`` off for large files
+    without such values, so that Spark can split them.
     """
     lower = path.lower()
     if strict and not (path.endswith(".csv") or path.endswith(".tsv")):
@@ -95,7 +106,8 @@ def scan_delimited(
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
         .csv(path)
     )
     df = _null_tokens(raw)

@@ -23,15 +23,20 @@ from discreet.operators.clean import q
 from discreet.operators.dedup import KEY, TIME, latest_per_key, latest_struct
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """One table of ``data_dir`` read as a file stream, files in order."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table of ``data_dir``, stored as one file or as a folder of part files, read as a file stream.
+
+    A micro-batch takes all files that have arrived, or at most
+    ``max_files_per_trigger``.
+    """
+    folder, name = data_dir.rstrip("/"), f"{table}.parquet"
+    stored = spark.read.parquet(f"{folder}/{name}")
+    reader = spark.readStream.schema(stored.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(f.endswith(f"/{name}") for f in stored.inputFiles()[:1]):  # streams read folders: pick the one file
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(f"{folder}/{name}")
 
 
 def stream_latest(
