@@ -122,7 +122,7 @@ def fit_votes(votes: np.ndarray, weight: np.ndarray, steps: int = 100) -> tuple[
         ratio[:, 0], ratio[:, 2] = np.minimum(ratio[:, 0], 0), np.maximum(ratio[:, 2], 0)
         odds = prior + np.einsum("prv,rv->p", one_hot, ratio)
         new = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-        if np.abs(new - good).max() < 1e-6:
+        if np.abs(new - good).max(initial=0) < 1e-6:
             break
         good = new
     return prior, ratio
