@@ -99,31 +99,35 @@ def _propose(unit: Unit):
             ids = part.column("doc").to_numpy(zero_copy_only=False)[text]
             head = _first_of_equals(value, np.arange(len(value)))
             again = np.isin(value, value[~head])
-            route = np.where(head, value, k.mix(value + np.arange(len(value), dtype=np.uint64)))
+            # Known repeats need no meeting: they are dealt out evenly, by small numbers that pack well.
+            route = np.where(head, value, np.arange(len(value), dtype=np.uint64) & np.uint64(1023))
+            place = (first - at[text]) << 22 | size << 11 | (gram - first) << 1 | again
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(route.view(np.int64)),
-                    pa.array(again),
                     pa.array(ids.astype(np.int64)),
-                    pa.array((first - at[text]).astype(np.int32)),
-                    pa.array((size * 1024 + gram - first).astype(np.int32)),
+                    pa.array(place),
                 ],
-                ["route", "known", "doc", "first", "shape"],
+                ["route", "doc", "place"],
             )
 
     return propose
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of grams that occur again, from one shuffle partition of all places."""
+    """The places of grams that occur again, from one shuffle partition of all places.
+
+    A place packs the first window, the number of windows, the distance of the
+    gram, and whether its task has met the gram twice.
+    """
     if not (held := list(batches)):
         return
     table = pa.Table.from_batches(held)
     route = table.column("route").to_numpy()
     ordered = np.sort(route)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    hit = table.column("known").to_numpy() | np.isin(route, twice)
-    yield from table.select(["doc", "first", "shape"]).filter(pa.array(hit)).combine_chunks().to_batches()
+    hit = (table.column("place").to_numpy() & 1 == 1) | np.isin(route, twice)
+    yield from table.select(["doc", "place"]).filter(pa.array(hit)).combine_chunks().to_batches()
 
 
 def _excerpt(unit: Unit):
@@ -137,9 +141,9 @@ def _excerpt(unit: Unit):
             place = lists.flatten()
             if not len(place):
                 continue
-            first = place.field("first").to_numpy().astype(np.int64) + at[text]
-            shape = place.field("shape").to_numpy().astype(np.int64)
-            size, gram = shape >> 10, first + (shape & 1023)
+            place = place.to_numpy()
+            first = (place >> 22) + at[text]
+            size, gram = place >> 11 & 2047, first + (place >> 1 & 1023)
             last = first + size - 1 + unit.length
             key = k.ranges(sums, gram, gram + unit.gram)
             ids = pc.fill_null(part.column("doc"), 0).to_numpy()[text]
@@ -189,13 +193,15 @@ def _resolve(unit: Unit):
         """Mark every window of a shuffle partition that has an equal one earlier."""
         carried, last = np.zeros(0, np.uint64), None
         for table in shards(batches):
-            known = table.filter(table.column("body").is_null())
-            yield _marks(*(known.column(c).to_numpy() for c in ("doc", "first", "size")), unit.length)
-            table = table.filter(table.column("body").is_valid())
-            if not table.num_rows:
-                continue
             doc, first, size, key = (table.column(c).to_numpy().astype(np.int64) for c in ("doc", "first", "size", "key"))
+            # Copies from other tasks are known repeats too: only one of equal snippets is indexed.
             data, at = k.text_bytes(table.column("body"))
+            new = (at[1:] > at[:-1]) & _first_of_equals(k.ranges(k.prefix(k.codes(data)), at[:-1], at[1:]), doc, first)
+            yield _marks(doc[~new], first[~new], size[~new], unit.length)
+            if not new.any():
+                continue
+            doc, first, size, key = doc[new], first[new], size[new], key[new]
+            data, at = k.text_bytes(table.column("body").filter(pa.array(new)))
             symbol, _, _, at = unit.cut(data, at)
             place, group = find(symbol if unit.words else data, at[:-1], size, unit.length)
             row = np.searchsorted(at, place, "right") - 1
@@ -290,11 +296,11 @@ def remove_repeats(docs: DataFrame, unit: Unit, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     named = rows.where(F.col("doc").isNotNull())
     spread = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    places = named.mapInArrow(_propose(unit), "route long, known boolean, doc long, first int, shape int")
-    shared = places.repartition(spread, "route").mapInArrow(_shared, "doc long, first int, shape int")
-    listed = shared.groupBy("doc").agg(F.collect_list(F.struct("first", "shape")).alias("places"))
+    places = named.mapInArrow(_propose(unit), "route long, doc long, place long")
+    shared = places.repartition(spread, "route").mapInArrow(_shared, "doc long, place long")
+    listed = shared.groupBy("doc").agg(F.collect_list("place").alias("places"))
     # Both joins bring the texts together by document in the same way, so Spark moves them once.
-    none = F.expr("cast(array() as array<struct<first: int, shape: int>>)")
+    none = F.expr("cast(array() as array<long>)")
     found = rows.join(listed, "doc", "left").withColumn("places", F.coalesce("places", none))
     bodies = found.mapInArrow(_excerpt(unit), "key long, doc long, first int, size int, body binary")
     marks = (
