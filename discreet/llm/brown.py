@@ -105,7 +105,7 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
 
     ``pairs[v, w]`` counts word w after word v.  Returns the class of each word.
     """
-    h = lambda x: x * np.log(np.maximum(x, 1e-12))
+    h = lambda x: x * np.log(np.maximum(x, 1e-12))
     n = len(pairs)
     of = np.arange(n) % classes
     member = np.eye(classes)[of]
@@ -233,7 +233,7 @@ def score_texts(
                     pa.array(np.add.reduceat(seen[stream], first)), pa.array(np.add.reduceat(model, first)),
                 ],
                 ["id", "trains", "rare", "n_tokens", "known", "base", "model"],
-            )
+            )
 
     # Rows that repeat an id are told apart by a number given once, before the table is written.
     weighed = write_table(

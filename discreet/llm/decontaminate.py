@@ -119,7 +119,7 @@ def find_benchmark(
         low = F.greatest(F.lit(0), -shift)
         high = F.least(n, F.size("words") - shift) - span
         tries = F.when(high >= low, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
-        same = lambda i: F.slice("words", shift + i + 1, span) == F.slice(place["item_words"], i + 1, span)
+        same = lambda i: F.slice("words", shift + i + 1, span) == F.slice(place["item_words"], i + 1, span)
         return F.transform(F.filter(tries, same), lambda i: i + shift)
 
     none = F.array().cast("array<int>")

@@ -27,7 +27,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("p_good") >= 0.5)).alias("kept"), "p_good",
-    )
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

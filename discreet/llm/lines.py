@@ -65,7 +65,7 @@ def drop_boilerplate(
     )
     drops = boilerplate_lines(rows.where(F.col("site").isNotNull()), max_ratio, min_docs)
     lines = F.split("text", "\n")
-    first = lambda line: F.element_at("drops", F.xxhash64(line))
+    first = lambda line: F.element_at("drops", F.xxhash64(line))
     kept = F.filter(lines, lambda line: first(line).isNull() | (first(line) == F.col("id")))
     return (
         rows.join(drops, "site", "left")

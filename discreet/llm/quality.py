@@ -27,7 +27,7 @@ from discreet.sources.tables import write_table
 _COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_letters", "n_capitals", "n_marks", "n_bare", "n_loud",
-)
+)
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -59,7 +59,7 @@ def text_counts(batches: Iterable[pa.RecordBatch], id_col: str) -> Iterator[pa.R
         full = np.searchsorted(start, l_end) > np.searchsorted(start, l_start)
         l_start, l_end, l_doc = l_start[full], l_end[full], l_doc[full]
         _, old = k.repeats(l_doc, k.ranges(k.prefix(k.codes(data)), l_start, l_end))
-        total = lambda flags: np.diff(np.r_[0, np.cumsum(flags)][at])
+        total = lambda flags: np.diff(np.r_[0, np.cumsum(flags)][at])
         last = data[end - 1] if len(end) else np.zeros(0, np.uint8)
         values = (
             n_words,
@@ -86,7 +86,7 @@ def _vote(value: Column, good_to: float, bad_from: float) -> Column:
 
 def rules() -> dict[str, Column]:
     """The votes, as expressions over the counts."""
-    share = lambda a, b: F.try_divide(F.col(a), F.col(b))
+    share = lambda a, b: F.try_divide(F.col(a), F.col(b))
     size = share("word_chars", "n_words")
     return {
         "symbols": _vote(share("n_symbols", "n_words"), 0.02, 0.2),

@@ -21,7 +21,7 @@ def texts() -> dict[int, str | None]:
     """Made-up texts: copies, near copies, shared passages, and odd ones."""
     rng = random.Random(1)
     words = [a + b for a in "ka lo mi ne pu ré".split() for b in "ta so di fe gu".split()]
-    say = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    say = lambda n: " ".join(rng.choice(words) for _ in range(n))
     shared, long = say(60), say(300)
     out: dict[int, str | None] = {i: say(rng.randint(5, 200)) for i in range(40)}
     out |= {40 + i: f"{say(20)} {shared}\n{say(20)}" for i in range(8)}
@@ -150,5 +150,5 @@ def test_empty_tables(spark, docs):
         minhash.near_duplicates(none), passages.remove_repeated_words(none), quality.score_quality(none), lines.drop_boilerplate(none),
         language.identify(none, language.train(none)), brown.score_texts(none, F.lit(True)), extract.extract_text(none, "doc_id", "id", "text"),
         decontaminate.find_benchmark(none, none.select(F.col("id").alias("item_id"), "text")),
-    ]
+    ]
     assert [r.count() for r in results] == [0] * len(results)
