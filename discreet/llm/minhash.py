@@ -9,7 +9,9 @@ A bucket of a band may hold a third of the corpus, so its pairs are never
 listed.  Its least member is compared with all others; most of them are then
 connected.  Members that are still in different components, such as pages
 that share one long passage but little else, are told apart by their rarest
-shingles: two similar sets must share one of those, and few others do.
+shingles: two similar sets must share one of those, and few others do.  Parity
+sketches then rule out pairs that differ in too many shingles, before any pair
+is written; they never rule out a link.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ from discreet.sources.tables import write_table
 PERMUTATIONS = 64
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, (PERMUTATIONS, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
+#: 64-bit words of a parity sketch.
+SKETCH = 16
+
 
 def shingle_sets(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of up to 1024 texts, as sorted keys, and the text of each.
@@ -70,6 +75,17 @@ def signatures(key: np.ndarray, doc: np.ndarray, n: int) -> tuple[np.ndarray, np
     return have, print_, bands
 
 
+def parity_sketches(key: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """One row of ``SKETCH`` words per text: every shingle flips one of its bits.
+
+    Two sketches differ in no more bits than their sets differ in shingles.
+    """
+    bits = 64 * SKETCH
+    place = (k.mix(key & np.uint64(2**54 - 1)) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(doc * bits + place, minlength=n * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(n, SKETCH)
+
+
 def _sign(size: int):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, at in k.blocks(batches, "text"):
@@ -85,8 +101,11 @@ def _sign(size: int):
                     pa.array(k.counts(doc, n)),
                     pa.array(fingerprint.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(bands.ravel().view(np.int64))),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.arange(n + 1, dtype=np.int32) * SKETCH), pa.array(parity_sketches(key, doc, n).ravel())
+                    ),
                 ],
-                ["id", "n", "fingerprint", "bands"],
+                ["id", "n", "fingerprint", "bands", "sketch"],
             )
 
     return sign
@@ -137,12 +156,13 @@ def near_duplicates(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = write_table(
-        rows.mapInArrow(_sign(shingle), "id long, n long, fingerprint long, bands array<long>"),
+        rows.mapInArrow(_sign(shingle), "id long, n long, fingerprint long, bands array<long>, sketch array<long>"),
         job_dir(spark, "minhash-signatures"),
     )
     # Documents with equal sets are one node, named by the least of their ids.
     full = signed.where(F.col("id").isNotNull() & (F.col("n") > 0))
     nodes = full.groupBy("fingerprint", "n").agg(F.min("id").alias("node"), F.any_value("bands").alias("bands"))
+    sketches = full.groupBy(F.col("id").alias("node")).agg(F.any_value("sketch").alias("sketch"))
     in_band = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("node").alias("rep"), F.count("*").alias("size")).where("size > 1")
     members = write_table(in_band.join(shared.drop("size"), "band"), job_dir(spark, "minhash-buckets"))
@@ -160,7 +180,7 @@ def near_duplicates(
     links = confirmed(members.where("node != rep").join(reps, "band").selectExpr("rep a", "node b", "n_a", "n n_b"))
     component = connected(links)
     buckets, turn = _rare_buckets(members, component, texts, shingle, percent), 0
-    while (left := _unfinished(buckets, component, last=turn >= 3)) is not None:
+    while (left := _unfinished(buckets, component, sketches, percent, last=turn >= 3)) is not None:
         buckets, pairs = left
         links = links.union(confirmed(pairs))
         component, turn = connected(links), turn + 1
@@ -186,9 +206,9 @@ def _rare_buckets(members: DataFrame, component: DataFrame, texts: DataFrame, sh
 
     With its shingles in one common order, here the rarest first, a set must
     meet any similar set within its first ``100 - percent`` percent (and one
-    more).  The smaller set of a pair must do so even sooner, within the part
-    marked ``early``: enough that sets which differ from a common core by more
-    than that part are not compared for the sake of the core.
+    more).  ``left`` counts the shingles from this one to the end of the set:
+    two sets that first meet here share no more than the lesser of their two
+    counts, so sets that only have a common core are not compared for its sake.
     """
     now = members.where("node != rep").join(component, "node", "left")
     mixed = now.groupBy("band").agg(F.min(own := F.coalesce("component", "node")).alias("low"), F.max(own).alias("high"))
@@ -202,15 +222,16 @@ def _rare_buckets(members: DataFrame, component: DataFrame, texts: DataFrame, sh
     # Shingles of one document only come first of all and lead nowhere: count them, but keep no rows.
     common = each.join(known, "band").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("size", "band"))).alias("known"))
     alone = F.col("n") - F.size("known")
-    reach = lambda share: F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1 - alone
-    first = F.slice("known", 1, F.greatest(reach(percent / 100), F.lit(0)).cast("int"))
-    rare = common.select(
-        "node", F.col("n").cast("long").alias("n"), reach(2 * percent / (100 + percent)).alias("soon"), F.posexplode(first)
-    ).select("node", "n", F.col("col.band").alias("band"), (F.col("pos") < F.col("soon")).alias("early"))
+    reach = F.col("n") - F.ceil(F.col("n") * (percent / 100) - 1e-9) + 1 - alone
+    first = F.slice("known", 1, F.greatest(reach, F.lit(0)).cast("int"))
+    rare = common.select("node", F.col("n").cast("long").alias("n"), F.size("known").alias("known"), F.posexplode(first))
+    rare = rare.select("node", "n", F.col("col.band").alias("band"), (F.col("known") - F.col("pos")).alias("left"))
     return rare.withColumn("reps", F.expr("cast(array() as array<long>)"))
 
 
-def _unfinished(members: DataFrame, component: DataFrame, last: bool) -> tuple[DataFrame, DataFrame] | None:
+def _unfinished(
+    members: DataFrame, component: DataFrame, sketches: DataFrame, percent: int, last: bool
+) -> tuple[DataFrame, DataFrame] | None:
     """Buckets whose members are in several components, and the pairs to compare next.
 
     Members outside a bucket's main component are compared with all members of
@@ -228,12 +249,17 @@ def _unfinished(members: DataFrame, component: DataFrame, last: bool) -> tuple[D
     outside = mixed.where("component != main")
     per = outside.groupBy("band").agg(F.count("*").alias("outside"), F.min("node").alias("next"))
     asks = outside.join(per, "band").where(F.lit(last) | (F.col("outside") <= 16) | (F.col("node") == F.col("next")))
-    asks = asks.selectExpr("band", "node a", "n n_a", "component component_a", "early early_a")
-    others = mixed.selectExpr("band", "node b", "n n_b", "component component_b", "early early_b")
+    side = lambda rows, x: rows.join(sketches, "node").select(
+        "band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "component", "left", "sketch"))
+    )
+    differing = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH))
     pairs = write_table(
-        asks.join(others, "band")
-        .where("component_a != component_b and ((early_a and n_a <= n_b) or (early_b and n_b <= n_a))")
-        .select("a", "b", "n_a", "n_b"),
+        side(asks, "a")
+        .join(side(mixed, "b"), "band")
+        .where("component_a != component_b")
+        .where(f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)")
+        .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b)")
+        .selectExpr("node_a a", "node_b b", "n_a", "n_b"),
         job_dir(spark, "minhash-pairs"),
     )
     if pairs.isEmpty():
