@@ -35,9 +35,6 @@ from discreet.functions import text_of
 from discreet.operators.clean import q
 from discreet.session import cut_lineage
 
-# Largest number of rows a lookup or class table may have to be broadcast;
-# larger tables are joined by shuffle (with AQE's skew-join splitting).
-BROADCAST_MAX_ROWS = 1_000_000
 STAR = "*"
 # Growth of the level table allowed between two re-aggregations of a lattice scan.
 LATTICE_FAN_OUT = 8
@@ -51,13 +48,6 @@ def _nullsafe_join_cond(left: DataFrame, right: DataFrame, pairs: Sequence[tuple
     return cond
 
 
-def join_small(left: DataFrame, right: DataFrame, cond, how: str, right_rows: int | None) -> DataFrame:
-    """Join with ``right`` broadcast when its row count is known and small."""
-    if right_rows is not None and right_rows <= BROADCAST_MAX_ROWS:
-        right = F.broadcast(right)
-    return left.join(right, cond, how)
-
-
 # -- hierarchies on rows ---------------------------------------------------------
 
 
@@ -88,7 +78,7 @@ def apply_hierarchy(
     Values are rendered as text first (integers without a decimal point).
     Level 0 keeps the value; above 0, a value without a hierarchy line (NULL
     included) becomes ``*``.  Each lookup is one attribute's lines at one
-    level, broadcast after a size check.
+    level; Spark broadcasts it if its bytes allow.
     """
     attributes = attributes or {}
     out = df
@@ -97,8 +87,7 @@ def apply_hierarchy(
             out = out.withColumn(c, text_of(F.col(q(c))))
             continue
         lookup = hierarchy_lookup(hierarchy, attributes.get(c, c), level)
-        n = lookup.count()
-        joined = join_small(out, lookup, text_of(out[q(c)]) == F.col("_hv"), "left", n)
+        joined = out.join(lookup, text_of(out[q(c)]) == F.col("_hv"), "left")
         out = joined.select(
             [F.coalesce(F.col("_hl"), F.lit(STAR)).alias(x) if x == c else F.col(q(x)) for x in df.columns]
         )
@@ -180,20 +169,18 @@ def hierarchy_level_table(
     table = cells
     labels = {}
     # One lookup row per (attribute, value): its labels ordered by level.
-    # The hierarchy is a reference table; one count bounds every lookup.
     lookup_all = (
         hierarchy.filter(F.col("level") >= 1)
         .groupBy("attribute", "value")
         .agg(F.array_sort(F.collect_list(F.struct("level", "label"))).alias("_ls"))
         .select("attribute", "value", F.transform("_ls", lambda x: x["label"]).alias("_ls"))
     )
-    n_lookup = lookup_all.count()
     for i, c in enumerate(qi):
         top = tops[c]
         lookup = lookup_all.filter(F.col("attribute") == F.lit(attributes.get(c, c))).select(
             F.col("value").alias("_hv"), "_ls"
         )
-        joined = join_small(table, lookup, text_of(table[f"_q{i}"]) == F.col("_hv"), "left", n_lookup)
+        joined = table.join(lookup, text_of(table[f"_q{i}"]) == F.col("_hv"), "left")
         new_cols = [F.col(q(x)) for x in table.columns]
         new_cols.append(text_of(F.col(f"_q{i}")).alias(_label_name(i, 0)))
         for lv in range(1, top + 1):
@@ -334,23 +321,17 @@ def star_generalize(df: DataFrame, qi: Sequence[str], levels: Mapping[str, int])
     )
 
 
-def split_release(
-    generalized: DataFrame, qi: Sequence[str], keep: DataFrame, keep_rows: int | None
-) -> tuple[DataFrame, DataFrame]:
+def split_release(generalized: DataFrame, qi: Sequence[str], keep: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose generalized class is in ``keep`` and the rest.
 
     ``keep`` has columns ``_k0, _k1, ...`` in QI order.  Constant columns
-    (QIs at ``*``) need no join key; the join is null-safe and broadcast when
-    ``keep_rows`` is small.
+    (QIs at ``*``) need no join key; the join is null-safe.
     """
     pairs = [(c, f"_k{i}") for i, c in enumerate(qi)]
     if not pairs:
         return generalized, generalized.limit(0)
-    k = keep
-    if keep_rows is not None and keep_rows <= BROADCAST_MAX_ROWS:
-        k = F.broadcast(keep)
-    cond = _nullsafe_join_cond(generalized, k, pairs)
-    return generalized.join(k, cond, "left_semi"), generalized.join(k, cond, "left_anti")
+    cond = _nullsafe_join_cond(generalized, keep, pairs)
+    return generalized.join(keep, cond, "left_semi"), generalized.join(keep, cond, "left_anti")
 
 
 def suppress_small_classes(df: DataFrame, qi: Sequence[str], k: int) -> DataFrame:

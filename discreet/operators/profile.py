@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
 from discreet.operators.clean import q
+from discreet.session import cut_lineage
 
 # A column with more distinct values than this counts as continuous.
 KIND_THRESHOLD = 25
@@ -94,28 +95,22 @@ def _sketch_input(c: str, dtype) -> F.Column:
     return x if dtype.typeName() in ("integer", "long", "string") else x.cast("string")
 
 
-def approx_cardinality(df: DataFrame, lg_config_k: int = 14, exact_below: int = 128) -> DataFrame:
-    """Estimated distinct non-NULL values per column, exact for small domains.
+def approx_cardinality(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column: ``(column_name, approx_distinct)``.
 
     One pass builds a DataSketches HLL sketch per column (``2 ** lg_config_k``
     registers; relative error about 0.8% at 14).  Small domains stay in the
-    sketch's exact coupon mode; columns estimated under ``exact_below`` are
-    recounted exactly in a second pass, whose aggregation state is small
-    because those domains are.  Returns ``(column_name, approx_distinct)``.
+    sketch's coupon mode, which counts them exactly.
     """
     fields = df.schema.fields
-    est = df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f.name, f.dataType), lg_config_k)).alias(f"c{i}") for i, f in enumerate(fields)]
-    ).first()
-    small = [f.name for i, f in enumerate(fields) if (est[f"c{i}"] or 0) < exact_below]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(q(c)).alias(f"e{i}") for i, c in enumerate(small)]).first()
-        exact = {c: row[f"e{i}"] for i, c in enumerate(small)}
-    values = [float(exact.get(f.name, est[f"c{i}"] or 0)) for i, f in enumerate(fields)]
-    return df.sparkSession.createDataFrame(
-        list(zip([f.name for f in fields], values)), "column_name string, approx_distinct double"
+    wide = df.agg(
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f.name, f.dataType), lg_config_k)).cast("double").alias(f"c{i}")
+            for i, f in enumerate(fields)
+        ]
     )
+    estimates = wide.select(*[F.coalesce(f"c{i}", F.lit(0.0)).alias(f"c{i}") for i in range(len(fields))])
+    return _long(estimates, [f.name for f in fields], "approx_distinct")
 
 
 def approx_distinct_tuples(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
@@ -158,16 +153,14 @@ def label_encode_mapping(df: DataFrame, columns: Sequence[str], order_by: Sequen
 def label_encode(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Replace text columns by first-appearance codes; returns (table, mapping).
 
-    Each column is joined null-safely to its part of the mapping (broadcast
-    when its size is small; the mapping has one row per distinct value).
+    The mapping has one row per distinct value.  It is stored once, and each
+    column is joined null-safely to its part of it, so the table itself is
+    scanned twice, however many columns are encoded.
     """
-    mapping = label_encode_mapping(df, columns, order_by)
-    sizes = {r["column_name"]: r["n"] for r in mapping.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    mapping = cut_lineage(label_encode_mapping(df, columns, order_by))
     out = df
     for c in columns:
         m = mapping.filter(F.col("column_name") == F.lit(c)).select(F.col("value").alias("_v"), F.col("code").alias("_code"))
-        if sizes.get(c, 0) <= 1_000_000:
-            m = F.broadcast(m)
         j = out.join(m, out[q(c)].cast("string").eqNullSafe(F.col("_v")), "left")
         out = j.select([F.col("_code").alias(x) if x == c else F.col(q(x)) for x in out.columns])
     return out, mapping

@@ -38,8 +38,6 @@ SA_VALUE = "_sv"
 def _check(qi: Sequence[str]) -> list[str]:
     if not qi:
         raise ValueError("at least one quasi-identifier is required")
-    if len(qi) > 63:
-        raise ValueError("at most 63 quasi-identifiers are supported")
     return list(qi)
 
 
@@ -239,6 +237,8 @@ def _grouping_stats(classes: DataFrame, qi: Sequence[str], sets: list[list[str]]
     ones.  Under ``drop``, groups with a real NULL in one of the set's own
     columns are left out, as if those rows were dropped for that set.
     """
+    if len(qi) > 63:
+        raise ValueError("grouping sets take at most 63 quasi-identifiers")
     key = [qn(c) for c in qi]
     g = classes.groupingSets([[qn(c) for c in s] for s in sets], *key).agg(
         F.sum("n").alias("n"),
@@ -317,8 +317,6 @@ def subset_uniques(df: DataFrame, qi: Sequence[str], min_size: int = 1) -> DataF
     for the handful of QIs a release uses.
     """
     qi = _check(qi)
-    if len(qi) > 16:
-        raise ValueError("subset enumeration is limited to 16 quasi-identifiers")
     classes = class_table(df, qi, "keep")
     sets = [list(s) for r in range(min_size, len(qi) + 1) for s in itertools.combinations(qi, r)]
     stats = _grouping_stats(classes, qi, sets, "keep")

@@ -76,7 +76,7 @@ def k_anonymize(
     keyed = df.select(
         "*", *[(F.lit(an.STAR) if result.levels[c] else text_of(F.col(q(c)))).alias(k) for c, k in zip(qi, keys)]
     )
-    released, suppressed = an.split_release(keyed, keys, keep, result.stats["passing_classes"])
+    released, suppressed = an.split_release(keyed, keys, keep)
     gen = {c: F.col(k).alias(c) for c, k in zip(qi, keys)}
     release = an.mask_identifiers(released.select([gen.get(c, F.col(q(c))) for c in df.columns]), ident)
     return StarRelease(release, suppressed.select([q(c) for c in df.columns]), result.levels, result.raised)

@@ -222,7 +222,7 @@ def demographics_k_anonymize_release(spark: SparkSession, data_dir: str) -> Data
     keep = an.passing_classes(lt, result.levels, con)
     gen = an.apply_hierarchy(demo, h, result.levels)
     gen = gen.select(KEY, *[F.col(q(c)).cast("string").alias(c) for c in DEMOGRAPHIC_QI])
-    released, suppressed = an.split_release(gen, list(DEMOGRAPHIC_QI), keep, result.stats["passing_classes"])
+    released, suppressed = an.split_release(gen, list(DEMOGRAPHIC_QI), keep)
     release = write_table(released, f"{out}/release")
     suppressed_ids = suppressed.select(KEY)
     demo.join(suppressed_ids, KEY, "left_semi").write.mode("overwrite").parquet(f"{out}/suppressed")

@@ -31,7 +31,6 @@ def load_hierarchy(lines: DataFrame) -> DataFrame:
         distinct_lines.groupBy("attribute", "value")
         .agg(F.count("*").alias("n"))
         .filter(F.col("n") > 1)
-        .limit(5)
         .collect()
     )
     if conflicts:

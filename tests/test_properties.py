@@ -212,3 +212,18 @@ def test_declared_schema_mismatch_fails(spark, sf001):
         check_schema(df.withColumn("dsm5_1_bl", F.col("dsm5_1_bl").cast("string")), INSTRUMENT_SCHEMAS["mental_health"])
     with pytest.raises(ValueError, match="missing"):
         check_schema(df.drop("dsm5_2_bl"), INSTRUMENT_SCHEMAS["mental_health"])
+
+
+@pytest.mark.parametrize("values", [1, 2, 50, 100])
+def test_estimates_of_small_domains_are_exact(spark, values):
+    df = spark.range(5000).select((F.col("id") % values).alias("a"), (F.col("id") % values).cast("string").alias("b"), F.lit(None).cast("int").alias("c"))
+    got = {r["column_name"]: r["approx_distinct"] for r in profile.approx_cardinality(df).collect()}
+    assert got == {"a": values, "b": values, "c": 0}
+
+
+def test_encoding_more_columns_scans_the_table_no_more_often(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(50).select("id", *[(F.col("id") % n).cast("string").alias(f"c{n}") for n in (2, 3, 4)]).write.parquet(path)
+    encoded, _ = profile.label_encode(spark.read.parquet(path), ["c2", "c3", "c4"], ["id"])
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert all(r["c3"] == r["id"] % 3 for r in encoded.collect())
