@@ -28,20 +28,26 @@ def _least(links: DataFrame, keep_larger: bool) -> DataFrame:
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link to a smaller node, or only links from larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    roles = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return roles.agg(F.max(F.col("down") + F.least("down", "up"))).first()[0] in (None, 1)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and the least node of its component, ``component``, for every node but that least one.
 
     ``links`` has two columns of ids.  Minima are formed before each shuffle
     and joins split skewed nodes, so one node may have any number of links.
-    Each round is written to the shared folder, and only its size and a
-    checksum reach the driver.  Loops and repeated links change nothing.
+    Each round is written to the shared folder, and only the answer whether
+    it was the last reaches the driver.  Loops and repeated links change nothing.
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col("a") != F.col("b")).distinct()
-    seen = None
     while True:
         links = write_table(_least(_least(links, True), False), job_dir(links.sparkSession, "components"))
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == seen:
+        if _are_stars(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = now

@@ -177,13 +177,13 @@ def near_duplicates(
         return write_table(both.mapInArrow(_confirm(shingle, percent), "a long, b long"), job_dir(spark, "minhash-links"))
 
     reps = members.where("node = rep").select("band", F.col("n").alias("n_a"))
-    links = confirmed(members.where("node != rep").join(reps, "band").selectExpr("rep a", "node b", "n_a", "n n_b"))
-    component = connected(links)
+    first = members.where("node != rep").join(reps, "band").selectExpr("rep a", "node b", "n_a", "n n_b")
+    component = connected(confirmed(first))
     buckets, turn = _rare_buckets(members, component, texts, shingle, percent), 0
     while (left := _unfinished(buckets, component, sketches, percent, last=turn >= 3)) is not None:
         buckets, pairs = left
-        links = links.union(confirmed(pairs))
-        component, turn = connected(links), turn + 1
+        # A component's stars stand for all of its earlier links.
+        component, turn = connected(component.union(confirmed(pairs))), turn + 1
 
     least = nodes.join(component, "node", "left").select(
         "fingerprint", "n", F.coalesce("component", "node").alias("component")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from discreet.llm import bpe, brown, decontaminate, extract, fm_index, language, lines, minhash, passages, quality, suffix_array
+from discreet.llm.components import connected
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, id string, row int"
@@ -152,3 +153,22 @@ def test_empty_tables(spark, docs):
         decontaminate.find_benchmark(none, none.select(F.col("id").alias("item_id"), "text")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_components_equal_union_find(spark):
+    rng = random.Random(5)
+    chain = [(i, i + 1) for i in range(60)]
+    links = chain + [(rng.randrange(100, 200), rng.randrange(100, 200)) for _ in range(70)] + [(300, 300), (0, 1)]
+    parent = {x: x for pair in links for x in pair}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    found = connected(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len({row.node for row in found})
+    assert {row.node: row.component for row in found} == {x: root(x) for x in parent if root(x) != x}
