@@ -236,8 +236,10 @@ def _unfinished(
 
     Members outside a bucket's main component are compared with all members of
     other components if they are few (or in the last turn); else only the least
-    of them is, and the bucket comes again.  Members that were compared with
-    their whole bucket (``reps``) are left out.  None if nothing is left.
+    of them is, and the bucket comes again.  If that finds nothing to compare,
+    the buckets that would come again are compared in full at once.  Members
+    that were compared with their whole bucket (``reps``) are left out.  None if
+    nothing is left.
     """
     spark = members.sparkSession
     now = members.join(component, "node", "left")
@@ -262,7 +264,8 @@ def _unfinished(
         .selectExpr("node_a a", "node_b b", "n_a", "n_b"),
         job_dir(spark, "minhash-pairs"),
     )
-    if pairs.isEmpty():
-        return None
-    again = mixed.join(per.where(F.lit(not last) & (F.col("outside") > 16)), "band")
-    return again.withColumn("reps", F.array_append("reps", F.col("next"))).select(*members.columns), pairs
+    still_open = per.where(F.lit(not last) & (F.col("outside") > 16))
+    again = mixed.join(still_open, "band").withColumn("reps", F.array_append("reps", F.col("next"))).select(*members.columns)
+    if not pairs.isEmpty():
+        return again, pairs
+    return None if last or still_open.isEmpty() else _unfinished(again, component, sketches, percent, last=True)

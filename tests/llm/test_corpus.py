@@ -83,6 +83,20 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
 
 
+def test_near_duplicates_in_a_family_of_shared_words(spark):
+    """Two similar texts are found although all they share also stands in many texts unlike them."""
+    rng, sets = random.Random(0), []
+    while len(sets) < 250:
+        new = set(rng.sample(range(32), 20))
+        if all(len(new & old) <= 16 for old in sets):
+            sets.append(new)
+    # In each band that text 210 shares with its near copy, an earlier text stands too.
+    sets.append(sets[210] - {3} | {99})
+    rows = [(i, " ".join(f"w{w}" for w in sorted(s))) for i, s in enumerate(sets)]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1)
+    assert [(r["doc_id"], r["component_id"]) for r in got.where("not kept").collect()] == [(250, 210)]
+
+
 def test_benchmark_phrases(spark, docs, texts):
     leak = " ".join(WORD.findall(texts[5] + " " + texts[6])[:14])
     items = spark.createDataFrame([("a", leak), ("b", "X!"), ("c", None), ("d", "not there")], "item_id string, text string")
