@@ -7,8 +7,9 @@ as much as possible about the next one.  The model is then
 
 with additive smoothing of both factors.  All counts cover the whole training
 corpus; they are summed in Spark, and only tables whose size is fixed by the
-parameters (frequent words, classes) reach the driver.  Words outside the
-dictionary form one open class; their counts stay distributed and are joined.
+parameters (frequent words, classes) reach the driver.  The dictionary only
+keeps texts short: words outside it get their classes by the same rule, but
+their classes and counts stay distributed and are joined.
 """
 
 from __future__ import annotations
@@ -136,6 +137,45 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     return of
 
 
+def _best_class(near: np.ndarray, tie: np.ndarray) -> np.ndarray:
+    """The class that fits the neighbours of each word best.
+
+    ``near[w]`` counts the classes before and after word w.  Sums are rounded, so
+    that their order does not decide between equal classes.
+    """
+    near = near[:, :, 2:].astype(float)
+    return (near[:, 0] @ tie + near[:, 1] @ tie.T).round(6).argmax(axis=1) + 2
+
+
+def _class_rare_words(coded: DataFrame, known: np.ndarray, tie: np.ndarray, width: int) -> DataFrame:
+    """``word``, ``class`` and count ``n`` of every training word outside the dictionary."""
+
+    def around(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each such word as it stands, with the classes before and after it in one number."""
+        for batch in batches:
+            stream = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2").astype(np.int64)
+            at, word = np.flatnonzero(stream == 0), batch.column("rare").flatten().to_numpy()
+            near = known[np.r_[1, stream[:-1]][at]] * width + known[stream[at + 1]]
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(near)], ["word", "near"])
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = batch.num_rows, 2 * width
+            row = np.repeat(np.arange(rows), np.diff(batch.column("near").offsets.to_numpy()))
+            (before, after), n = np.divmod(batch.column("near").flatten().to_numpy(), width), batch.column("n").flatten().to_numpy()
+            place = np.concatenate([row * size + before, row * size + width + after])
+            near = np.bincount(place, np.r_[n, n], rows * size).reshape(rows, 2, width)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.array(_best_class(near, tie)), pa.array(near[:, 0].sum(axis=1).astype(np.int64))],
+                ["word", "class", "n"],
+            )
+
+    near = coded.where("trains").select("ids", "rare").mapInArrow(around, "word long, near long")
+    # Dealt by word once, for both aggregations.
+    near = near.repartition("word").groupBy("word", "near").agg(F.count("*").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("x"))
+    return near.select("word", "x.near", "x.n").mapInArrow(choose, "word long, class long, n long")
+
+
 def score_texts(
     docs: DataFrame,
     trains: Column,
@@ -148,8 +188,9 @@ def score_texts(
     """Log10 probability of every text under the class model and under word frequencies.
 
     ``trains`` tells which rows the model learns from.  The ``core`` most
-    frequent words are clustered by exchange; the other dictionary words then
-    join the class that fits their neighbours best.  Returns ``id_col``,
+    frequent words are clustered by exchange; all other words then join the
+    class that fits their neighbours best.  ``dictionary_size`` (65,535 at most)
+    does not change the scores.  Returns ``id_col``,
     ``trains``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` and ``score``.
 
@@ -172,91 +213,111 @@ def score_texts(
     # Number 1 is the end of a text, then words by frequency; 0 is every word outside the dictionary.
     word = np.array([int(END), *(r["word"] for r in top)], np.int64).view(np.uint64)
     count = np.array([0, ends, *(r["n"] for r in top)], np.int64)
-    count[0] = total - count.sum()
     order = np.argsort(word)
+    # Rows that repeat an id are told apart by a number given once, before the table is written.
     coded = write_table(
-        rows.mapInArrow(_encode(word[order], order + 1), f"id {kind}, trains boolean, ids binary, rare array<long>"),
+        rows.mapInArrow(
+            _encode(word[order], order + 1), f"id {kind}, trains boolean, ids binary, rare array<long>"
+        ).withColumn("row", F.monotonically_increasing_id()),
         job_dir(spark, "coded-texts"),
     )
 
-    # Class 0 is the open class, class 1 the end of a text; the clusters follow.
+    # Class 0 is for words never seen in training, class 1 the end of a text; the clusters follow.
     size, core, width = len(count), min(core, max(len(count) - 2, 0)), classes + 2
     of = np.zeros(size, np.int64)
     of[1] = 1
-    if core:
-
-        def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            use = (a >= 2) & (b >= 2) & (a < core + 2) & (b < core + 2)
-            return (a[use] - 2) * core + b[use] - 2
-
-        pairs = _sum_cells(coded, inner, core * core).reshape(core, core).astype(float)
-        of[2 : core + 2] = exchange(pairs, classes) + 2
-        known = of.copy()
-
-        def around(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return np.concatenate([b * 2 * width + known[a], a * 2 * width + width + known[b]])
-
-        near = _sum_cells(coded, around, size * 2 * width).reshape(size, 2, width)[:, :, 2:].astype(float)
-        member = np.eye(classes)[of[2 : core + 2] - 2]
-        table = member.T @ pairs @ member + 0.5
-        tie = np.log(table * table.sum() / table.sum(1, keepdims=True) / table.sum(0))
-        fit = near[core + 2 :, 0] @ tie + near[core + 2 :, 1] @ tie.T
-        of[core + 2 :] = fit.argmax(axis=1) + 2
 
-    final = of.copy()
-    steps = _sum_cells(coded, lambda a, b: final[a] * width + final[b], width * width).reshape(width, width)
-    step = np.log10((steps + 0.1) / (steps.sum(axis=1, keepdims=True) + 0.1 * width))
-    mass = np.bincount(of, count, width)
-    kinds = np.bincount(of, minlength=width)
-    kinds[0] = max(distinct - (count[1:] > 0).sum(), 0) + 1  # one more for words never seen
-    share = np.log10(mass + 0.1 * kinds)
-    base_share = float(np.log10(total + 0.1 * (distinct + 1)))
-    seen = np.log10(count + 0.1)
-    seen[0] = 0.0  # rare words add theirs below
-    shared = spark.sparkContext.broadcast((of, count > 0, seen, step, share))
+    def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        use = (a >= 2) & (b >= 2) & (a < core + 2) & (b < core + 2)
+        return (a[use] - 2) * core + b[use] - 2
+
+    pairs = _sum_cells(coded, inner, core * core).reshape(core, core).astype(float)
+    of[2 : core + 2] = exchange(pairs, classes) + 2
+    known = of.copy()
+
+    def around(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.concatenate([b * 2 * width + known[a], a * 2 * width + width + known[b]])
+
+    near = _sum_cells(coded, around, size * 2 * width).reshape(size, 2, width)
+    member = np.eye(classes)[of[2 : core + 2] - 2]
+    table = member.T @ pairs @ member + 0.5
+    tie = np.log(table * table.sum() / table.sum(1, keepdims=True) / table.sum(0))
+    of[core + 2 :] = _best_class(near[core + 2 :], tie)
+    rare = write_table(_class_rare_words(coded, known, tie, width), job_dir(spark, "rare-word-classes"))
+
+    # The words outside the dictionary meet their classes and counts.  A place and the
+    # class there go into one number, so that sorting gives the classes in the order of the text.
+    place = F.col("pos").cast("long") * 65_536 + F.coalesce("class", F.lit(0))
+    met = (
+        coded.select("row", F.posexplode("rare").alias("pos", "word"))
+        .join(rare, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.sort_array(F.collect_list(place)).alias("places"),
+            F.count("n").alias("rare_known"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_log"),
+        )
+    )
+    shared = spark.sparkContext.broadcast((of, count))
 
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, known, seen, step, share = shared.value
+    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts as 16-bit class numbers, with what the dictionary's words themselves add to the scores."""
+        of, count = shared.value
         for batch in batches:
             texts = batch.column("ids").to_pylist()
             if not texts:
                 continue
             n = np.array([len(t) // 2 for t in texts])
             stream = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
-            first = np.cumsum(n) - n
-            group = of[stream]
-            model = step[np.r_[1, group[:-1]], group] - share[group] + seen[stream]
+            stop = np.cumsum(n)
+            group, seen, inside = of[stream], count[stream], stream > 0
+            group[~inside] = batch.column("places").flatten().to_numpy() % 65_536
+            raw = group.astype("<u2").tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id"), batch.column("trains"), batch.column("rare"), pa.array(n),
-                    pa.array(np.add.reduceat((known[stream] & (stream > 0)).astype(np.int64), first)),
-                    pa.array(np.add.reduceat(seen[stream], first)), pa.array(np.add.reduceat(model, first)),
+                    batch.column("id"), batch.column("trains"), pa.array(n),
+                    pa.array([raw[2 * (b - c) : 2 * b] for b, c in zip(stop.tolist(), n.tolist(), strict=True)]),
+                    batch.column("rare_known"), batch.column("rare_log"),
+                    pa.array(np.add.reduceat((seen > 0).astype(np.int64), stop - n)),
+                    pa.array(np.add.reduceat(np.log10(seen + 0.1) * inside, stop - n)),
                 ],
-                ["id", "trains", "rare", "n_tokens", "known", "base", "model"],
+                ["id", "trains", "n_tokens", "ids", "rare_known", "rare_log", "n_known", "base"],
             )
 
-    # Rows that repeat an id are told apart by a number given once, before the table is written.
-    weighed = write_table(
-        coded.mapInArrow(
-            weigh,
-            f"id {kind}, trains boolean, rare array<long>, n_tokens long, known long, base double, model double",
-        ).withColumn("row", F.monotonically_increasing_id()),
-        job_dir(spark, "text-weights"),
-    )
-    # Counts of the words outside the dictionary: one row per occurrence meets the word's count.
-    occurrences = weighed.select("row", F.explode("rare").alias("word"))
-    rare = (
-        occurrences.join(counted, "word", "left")
-        .groupBy("row")
-        .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_log"))
+    classed = write_table(
+        coded.drop("rare").join(met, "row", "left").fillna(0, ["rare_known", "rare_log"]).drop("row").mapInArrow(
+            classify,
+            f"id {kind}, trains boolean, n_tokens long, ids binary, rare_known long, rare_log double, n_known long, base double",
+        ).withColumns({"n_known": F.col("n_known") + F.col("rare_known"), "base": F.col("base") + F.col("rare_log")})
+        .drop("rare_known", "rare_log"),
+        job_dir(spark, "classed-texts"),
     )
-    extra = F.coalesce("rare_log", F.lit(0.0))
-    return weighed.join(rare, "row", "left").select(
+    steps = _sum_cells(classed, lambda a, b: a * width + b, width * width).reshape(width, width)
+    step = np.log10((steps + 0.1) / (steps.sum(axis=1, keepdims=True) + 0.1 * width))
+    mass, kinds = np.bincount(of, count, width), np.bincount(of, minlength=width)
+    for r in rare.groupBy("class").agg(F.sum("n").alias("mass"), F.count("*").alias("kinds")).collect():
+        mass[r["class"]] += r["mass"]
+        kinds[r["class"]] += r["kinds"]
+    share = np.log10(mass + 0.1 * kinds)
+    base_share = float(np.log10(total + 0.1 * (distinct + 1)))
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            group = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2").astype(np.int64)
+            n = batch.column("n_tokens").to_numpy()
+            model = np.add.reduceat(step[np.r_[1, group[:-1]], group] - share[group], np.cumsum(n) - n)
+            rest = batch.select(["id", "trains", "n_tokens", "n_known", "base"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(model)], [*rest.schema.names, "model"])
+
+    weighed = classed.mapInArrow(weigh, f"id {kind}, trains boolean, n_tokens long, n_known long, base double, model double")
+    return weighed.select(
         F.col("id").alias(id_col),
         "trains",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + extra - F.col("n_tokens") * base_share).alias("base_score"),
-        (F.col("model") + extra).alias("score"),
+        (F.col("base") - F.col("n_tokens") * base_share).alias("base_score"),
+        (F.col("model") + F.col("base")).alias("score"),
     )

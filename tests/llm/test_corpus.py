@@ -152,6 +152,17 @@ def test_class_model_scores(docs, texts):
     assert all(r["score"] < 0 and r["n_known"] <= r["n_tokens"] for r in got.values())
 
 
+def test_class_model_leaves_no_word_out_by_rank(docs):
+    """A dictionary that holds a third of the words gives the scores of one that holds them all."""
+    few, all_ = (
+        {r["doc_id"]: r for r in brown.score_texts(docs, F.col("doc_id") % 5 != 0, core=10, classes=4, **size).collect()}
+        for size in ({"dictionary_size": 12}, {})
+    )
+    for i, r in all_.items():
+        assert few[i]["n_known"] == r["n_known"]
+        assert (few[i]["score"], few[i]["base_score"]) == pytest.approx((r["score"], r["base_score"]))
+
+
 def test_pages_lose_everything_but_the_article(spark):
     page = "<body><nav><a href=x>Menu {0}</a></nav><article><h1>Title {0}</h1><p>Fish &amp; chips\n no. {0}<p>End</article><footer>Foot</footer>"
     rows = [(i, "u", page.format(i)) for i in range(40)] + [(40, "u", None), (41, None, "")]
