@@ -134,5 +134,8 @@ def scan_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True) -> None:
-    """Write ``df`` as delimited text (one file set under ``path``)."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    """Write ``df`` as delimited text (one file set under ``path``).
+
+    Quotes inside a value are doubled, as :func:`scan_delimited` reads them.
+    """
+    df.write.mode("overwrite").option("sep", sep).option("header", header).option("escape", '"').csv(path)

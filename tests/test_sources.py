@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from discreet.sources.delimited import NA_TOKENS, scan_delimited
+from discreet.sources.delimited import NA_TOKENS, scan_delimited, write_delimited
 from discreet.sources.dictionary import flatten_dictionary, invalid_dictionaries
 from discreet.sources.hierarchy import build_star_hierarchy, read_star_hierarchy_folder, write_hierarchy
 
@@ -25,6 +25,12 @@ def test_delimited_na_tokens_and_types(spark):
     assert rows[-1]["note"] is None
 
 
+def test_delimited_free_text_round_trip(spark, tmp_path):
+    said = ['a "quoted" word', 'ends with "', "a\ttab", "two\nlines", "back\\slash", 'both \\" of them']
+    write_delimited(spark.createDataFrame(list(enumerate(said)), "i int, said string"), f"{tmp_path}/said.tsv")
+    assert dict(scan_delimited(spark, f"{tmp_path}/said.tsv").collect()) == dict(enumerate(said))
+
+
 def test_hierarchy_round_trip(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (1, "b")], "age int, sex string")
     h = build_star_hierarchy(df, ["age", "sex"])
