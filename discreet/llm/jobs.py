@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from discreet.llm import bpe, brown, decontaminate, extract, language, lines, minhash, passages, quality
+from discreet.llm import bpe, brown, credentials, decontaminate, extract, language, lines, minhash, passages, quality
 from discreet.sources.tables import read_table
 
 
@@ -99,3 +99,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     found = extract.extract_text(read_table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the marked kinds, and all places as kind:start:end."""
+    found = credentials.find_secrets(read_table(spark, data_dir, "documents"))
+    kinds = ("assign", "access", "hex", "random")
+
+    def joined(kinds: tuple[str, ...]) -> Column:
+        """All places of some kinds, by start and then by kind as listed."""
+        order = {kind: F.lit(i) for i, kind in enumerate(kinds)}
+        ordered = lambda kind: F.transform(kind, lambda s: F.struct(s["start"], order[kind].alias("kind"), s["end"]))
+        name = lambda i: F.element_at(F.array(*map(F.lit, kinds)), i + 1)
+        spans = F.sort_array(F.concat(*map(ordered, kinds)))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s["kind"]), s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds[:3]),
+        F.sha2(joined(kinds[:3]), 256).alias("base_sha256"),
+        joined(kinds).alias("spans"),
+    )
