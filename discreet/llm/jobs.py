@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from discreet.llm import bpe, brown, credentials, decontaminate, extract, language, lines, minhash, passages, quality
+from discreet.llm import bpe, brown, credentials, decontaminate, divergence, extract, language, lines, minhash, passages, quality
 from discreet.sources.tables import read_table
 
 
@@ -120,3 +120,8 @@ def secret_places(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(kinds[:3]), 256).alias("base_sha256"),
         joined(kinds).alias("spans"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and which words mark each source."""
+    return divergence.compare_sources(read_table(spark, data_dir, "documents"))
