@@ -309,6 +309,61 @@ def leave_one_out(df: DataFrame, qi: Sequence[str], nulls: str = "keep") -> Data
     )
 
 
+def row_risk(df: DataFrame, key: str, qi: Sequence[str]) -> DataFrame:
+    """How exposed each row is, and the quasi-identifier that gives it away.
+
+    Returns ``key``, ``class_size``, ``risk`` (one over the class size),
+    ``revealing_qi`` and ``size_without``: the quasi-identifier without which
+    the row would be in the largest class, and that class's size.  Ties go to
+    the earlier one; where no class would grow, ``revealing_qi`` is NULL.
+
+    The counts are made on the class table, once for each quasi-identifier left
+    out.  Classes that agree on the others differ only in that one, so no
+    group is larger than its number of values.  Each row then takes the counts
+    of its class.
+    """
+    qi = _check(qi)
+    names = [f"_q{i}" for i in range(len(qi))]
+    classes = class_table(df, qi).select(*(F.col(qn(c)).alias(name) for c, name in zip(qi, names)), "n")
+    left_out = classes.select("*", F.explode(F.array(*map(F.lit, range(len(qi))))).alias("out"))
+    others = [F.when(F.col("out") != i, F.col(name)) for i, name in enumerate(names)]
+    without = left_out.withColumn("without", F.sum("n").over(Window.partitionBy("out", *others)))
+    best = without.groupBy(*names, "n").agg(F.max(F.struct("without", (-F.col("out")).alias("out"))).alias("best"))
+    same = F.lit(True)
+    for c, name in zip(qi, names):
+        same = same & F.col(qn(c)).eqNullSafe(F.col(name))
+    grows = F.col("best.without") > F.col("n")
+    return df.select(qn(key), *map(qn, qi)).join(best, same).select(
+        qn(key),
+        F.col("n").alias("class_size"),
+        (1 / F.col("n")).alias("risk"),
+        F.when(grows, F.element_at(F.array(*map(F.lit, qi)), 1 - F.col("best.out"))).alias("revealing_qi"),
+        F.col("best.without").alias("size_without"),
+    )
+
+
+def joint_risk(a: DataFrame, b: DataFrame, key: str, qi_a: Sequence[str], qi_b: Sequence[str], k: int) -> DataFrame:
+    """What two releases of the same people give away together, in one row.
+
+    People in both releases are matched by ``key``.  They form joint classes by
+    their released values in both.  Returns ``participants``, ``classes``,
+    ``joint_k`` (the smallest class, NULL without classes), ``uniques`` and
+    ``below_k``, the people in joint classes of fewer than ``k``.
+    """
+    left = a.select(F.col(qn(key)).alias("_key"), *(F.col(qn(c)).alias(f"_a{i}") for i, c in enumerate(qi_a)))
+    right = b.select(F.col(qn(key)).alias("_key"), *(F.col(qn(c)).alias(f"_b{i}") for i, c in enumerate(qi_b)))
+    both = left.join(right, "_key")
+    classes = both.groupBy(*both.columns[1:]).agg(F.count("*").alias("n"))
+    n = F.col("n")
+    return classes.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("participants"),
+        F.count("*").alias("classes"),
+        F.min(n).alias("joint_k"),
+        F.count_if(n == 1).alias("uniques"),
+        F.coalesce(F.sum(F.when(n < k, n)), F.lit(0)).cast("long").alias("below_k"),
+    )
+
+
 def subset_uniques(df: DataFrame, qi: Sequence[str], min_size: int = 1) -> DataFrame:
     """Classes and uniques for every subset of the QIs with ``min_size`` or more.
 

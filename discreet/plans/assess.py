@@ -7,7 +7,7 @@ screening table, a loaded delimited file or any other microdata table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from discreet.operators import risk
 from discreet.operators.clean import normalize_headers, q
 from discreet.operators.profile import classify_columns
 from discreet.sources.delimited import scan_delimited
+from discreet.sources.hierarchy import hierarchy_depth
 
 
 def risk_overview(df: DataFrame, qi: Sequence[str], sa: str) -> DataFrame:
@@ -61,21 +62,39 @@ def k_anonymize(
     qi: Sequence[str],
     con: an.Constraint,
     sa: str | None = None,
+    hierarchy: DataFrame | None = None,
+    tops: Mapping[str, int] | None = None,
+    attributes: Mapping[str, str] | None = None,
 ) -> StarRelease:
-    """Generalize QIs value-to-``*`` and suppress small classes within budget.
+    """Generalize QIs and suppress small classes within budget.
+
+    QIs go from their value to ``*``, or through the labels of ``hierarchy``
+    (long form, see :func:`discreet.sources.hierarchy.load_hierarchy`).  Its
+    attributes are named like the QIs unless ``attributes`` maps a QI to
+    another name.  ``tops`` gives the level at which a QI is ``*``; by default
+    that is the depth of its hierarchy, or 1 without one.
 
     The greedy search runs on the checkpointed level table (one aggregation
     per step).  Released rows have their QIs as text (``*`` where
     generalized) and identifiers masked; suppressed rows keep their original
     values.  ``sa`` is needed for the l, t and delta constraints.
     """
-    lt = an.star_level_table(df, qi, sa)
+    if hierarchy is None:
+        lt = an.star_level_table(df, qi, sa)
+    else:
+        names = {c: (attributes or {}).get(c, c) for c in qi}
+        if tops is None:
+            depth = hierarchy_depth(hierarchy)
+            tops = {c: depth.get(names[c], 1) for c in qi}
+        lt = an.hierarchy_level_table(df, qi, hierarchy, tops, names, sa)
     result = an.greedy_search(lt, con)
     keep = an.passing_classes(lt, result.levels, con)
     keys = [f"_g{i}" for i in range(len(qi))]
-    keyed = df.select(
-        "*", *[(F.lit(an.STAR) if result.levels[c] else text_of(F.col(q(c)))).alias(k) for c, k in zip(qi, keys)]
-    )
+    at_top = {c: result.levels[c] == lt.top(c) for c in qi}
+    keyed = df.select("*", *[(F.lit(an.STAR) if at_top[c] else text_of(F.col(q(c)))).alias(k) for c, k in zip(qi, keys)])
+    between = {k: result.levels[c] for c, k in zip(qi, keys) if result.levels[c] and not at_top[c]}
+    if between:
+        keyed = an.apply_hierarchy(keyed, hierarchy, between, {k: names[c] for c, k in zip(qi, keys)})
     released, suppressed = an.split_release(keyed, keys, keep)
     gen = {c: F.col(k).alias(c) for c, k in zip(qi, keys)}
     release = an.mask_identifiers(released.select([gen.get(c, F.col(q(c))) for c in df.columns]), ident)
@@ -108,16 +127,19 @@ def assess_file(
     }
 
 
-def l_diversify(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, l: int, max_suppression_pct: float) -> StarRelease:
+# The following take the hierarchy arguments of k_anonymize by name.
+
+
+def l_diversify(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, l: int, max_suppression_pct: float, **hierarchy) -> StarRelease:
     """k-anonymous release whose surviving classes hold at least ``l`` SA values."""
-    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, l=l), sa)
+    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, l=l), sa, **hierarchy)
 
 
-def enforce_t_closeness(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, t: float, max_suppression_pct: float) -> StarRelease:
+def enforce_t_closeness(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, t: float, max_suppression_pct: float, **hierarchy) -> StarRelease:
     """k-anonymous release with t-closeness at most ``t`` over the surviving rows."""
-    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, t=t), sa)
+    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, t=t), sa, **hierarchy)
 
 
-def enforce_delta_disclosure(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, delta: float, max_suppression_pct: float) -> StarRelease:
+def enforce_delta_disclosure(df: DataFrame, ident: Sequence[str], qi: Sequence[str], sa: str, k: int, delta: float, max_suppression_pct: float, **hierarchy) -> StarRelease:
     """k-anonymous release with delta-disclosure below ``delta`` over the surviving rows."""
-    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, delta=delta), sa)
+    return k_anonymize(df, ident, qi, an.Constraint(k, max_suppression_pct, delta=delta), sa, **hierarchy)

@@ -14,23 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from discreet.operators import risk
+from discreet.operators.dedup import KEY
 from discreet.plans.screening import SCREENING_QI, SCREENING_SA, SCREENING_SOURCES, build_screening_table
 from discreet.session import job_dir
 from discreet.sources.tables import read_table, write_table
 
 
-def screening_table(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+def screening_table(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, codes: Sequence[str] = ()
+) -> DataFrame:
     """The screening table, or only ``columns`` of it, built from the raw tables in ``data_dir``.
 
     With ``columns``, only the answers they come from are read, merged and
-    written.
+    written.  ``codes`` names demographic answers to add as given, as
+    ``<name>_code``.
 
     The table is written once under a fresh folder of the checkpoint root
     and read back: every measure that follows scans only the columns it
     needs from stored Parquet instead of re-running the seven-table merge
     for each aggregation and scalar subquery of its plan.
     """
-    built = build_screening_table({n: read_table(spark, data_dir, n) for n in SCREENING_SOURCES})
+    tables = {n: read_table(spark, data_dir, n) for n in SCREENING_SOURCES}
+    # Sparse columns are looked for only if a health-history answer is wanted.
+    wanted = {c.lower() for c in columns or ()}
+    history = {c.lower() for c in tables["health_history"].columns if c != KEY}
+    built = build_screening_table(tables, None if not columns or wanted & history else [], codes)
     return write_table(built.select(*columns) if columns else built, f"{job_dir(spark, 'screening')}/screening")
 
 
@@ -126,6 +134,11 @@ def screening_all_sa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.disclosure_report(s, SCREENING_QI, sas)
 
 
+def participant_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class size and risk of every participant, and the answer that most gives them away."""
+    return risk.row_risk(screening_table(spark, data_dir, [KEY, *SCREENING_QI]), KEY, SCREENING_QI)
+
+
 def leave_one_out_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tuples of the other seven QIs, per QI left out."""
     loo = risk.leave_one_out(_risk_table(spark, data_dir), SCREENING_QI)

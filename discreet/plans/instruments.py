@@ -204,6 +204,11 @@ def demographics_columns(get: Get) -> list[Column]:
     ]
 
 
+def demographic_codes(get: Get, names: Sequence[str]) -> list[Column]:
+    """Demographic answers as given, sentinels nulled, named ``<name>_code``."""
+    return [_clean(get, name).alias(f"{name}_code") for name in names]
+
+
 def bilingual_column(get: Get) -> Column:
     """``BILINGUAL``: 0 only for a plain english answer and no other language.
 

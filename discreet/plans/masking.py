@@ -7,17 +7,22 @@ needs a secret seed, or the noise can be recomputed and subtracted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from discreet import functions
 from discreet.operators import mask
 from discreet.operators.clean import null_sentinels
 from discreet.operators.dedup import KEY, latest_per_key
+from discreet.operators.linkage import linkage_risk
+from discreet.operators.profile import KIND_THRESHOLD
 from discreet.plans.instruments import HEALTH_RATING_COLUMNS
 from discreet.session import job_dir
 from discreet.sources.tables import read_table, write_table
 
 DEMO_SEED = "42"
+#: The name under which unmasked values are compared with masked ones.
+UNMASKED = "none"
 
 # Handedness spellings merged into one label each, in order.
 HANDEDNESS_MERGES = [(("Right", "R"), "right"), (("left ", "Left", "left"), "left")]
@@ -72,6 +77,27 @@ def merge_hierarchy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return mask.hierarchy_edges(recipe.apply(), "handedness", recipe.history("handedness"))
 
 
+def masking_disclosure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a rounded or noised health rating still links to its participant by nearest value."""
+    ratings = latest_ratings(spark, data_dir)
+
+    def ways(column: str) -> list[Column]:
+        x, key = F.col(column), F.col(KEY)
+        masked = {
+            UNMASKED: x,
+            "round": mask.round_to_power_expr(x, 1),
+            "laplace": x + functions.laplace_noise(DEMO_SEED, column, 1, key, 1.0),
+            "gaussian": x + functions.gaussian_noise(DEMO_SEED, column, 1, key, 1.0),
+        }
+        return [
+            F.struct(F.lit(column).alias("rating"), F.lit(m).alias("method"), x.alias("original"), v.alias("value"))
+            for m, v in masked.items()
+        ]
+
+    masked = ratings.select(F.inline(F.array(*(way for column in HEALTH_RATING_COLUMNS for way in ways(column)))))
+    return linkage_risk(masked, "rating", "method", UNMASKED, KIND_THRESHOLD)
+
+
 def masking_recipe_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full recipe over ratings joined to demographics, written as a masked copy.
 

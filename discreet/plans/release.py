@@ -11,13 +11,17 @@ folder of the checkpoint root, and returns the release as written.
 
 from __future__ import annotations
 
+import itertools
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from discreet.operators import anonymize as an
+from discreet.operators import risk
 from discreet.operators.clean import lower_names, null_sentinels, q
 from discreet.operators.dedup import KEY, latest_per_key
 from discreet.operators.profile import preview
@@ -38,12 +42,15 @@ DELTA = 5.0
 # the level each one's top ('*') sits at.
 DEMOGRAPHIC_QI = ("AGE", "GENDER", "RACE_1", "EDUCATION", "MARITAL_STATUS", "EMPLOYMENT")
 DEMOGRAPHIC_TOPS = {"AGE": 3, "GENDER": 2, "RACE_1": 2, "EDUCATION": 2, "MARITAL_STATUS": 2, "EMPLOYMENT": 2}
+# Screening QIs that can be generalized from the answers as given.
+CODED_QI = ("AGE", "EDUCATION", "MARITAL_STATUS", "EMPLOYMENT")
 # Levels used to show the hierarchy on raw codes.
 DEMOGRAPHIC_SHOW_LEVELS = {"AGE": 2, "GENDER": 1, "RACE_1": 1, "EDUCATION": 1, "MARITAL_STATUS": 1, "EMPLOYMENT": 1}
 
 
-def lower_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lower_names(screening_table(spark, data_dir))
+def lower_screening(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The screening table, or some columns of it, with lower-case names."""
+    return lower_names(screening_table(spark, data_dir, columns))
 
 
 def screening_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +60,7 @@ def screening_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qi_hierarchy_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-to-``*`` hierarchies of the release QIs, written one file set per QI."""
-    h = build_star_hierarchy(lower_screening(spark, data_dir), RELEASE_QI)
+    h = build_star_hierarchy(lower_screening(spark, data_dir, RELEASE_QI), RELEASE_QI)
     return write_hierarchies(spark, h)
 
 
@@ -93,7 +100,7 @@ def small_class_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generalization_lattice_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 64 value-to-``*`` states of the release QIs against k and the budget."""
-    return an.star_lattice_scan(lower_screening(spark, data_dir), RELEASE_QI, K, MAX_SUPPRESSION_PCT)
+    return an.star_lattice_scan(lower_screening(spark, data_dir, RELEASE_QI), RELEASE_QI, K, MAX_SUPPRESSION_PCT)
 
 
 def multilevel_lattice_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +113,7 @@ def multilevel_lattice_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def k_suppression_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows small-class suppression removes for each k from 2 to 50."""
-    return an.suppression_curve(lower_screening(spark, data_dir), RELEASE_QI, 2, 50)
+    return an.suppression_curve(lower_screening(spark, data_dir, RELEASE_QI), RELEASE_QI, 2, 50)
 
 
 @dataclass
@@ -132,11 +139,17 @@ def anonymize_screening(
     con: an.Constraint,
     sa: str | None = None,
     job: str = "screening_release",
+    screening: DataFrame | None = None,
+    **hierarchy,
 ) -> Release:
-    """Search, generalize, suppress and mask the screening table; write all parts."""
-    s = lower_screening(spark, data_dir)
+    """Search, generalize, suppress and mask the screening table; write all parts.
+
+    Takes the table itself if it is at hand, and the hierarchy arguments of
+    :func:`discreet.plans.assess.k_anonymize`.
+    """
+    s = lower_screening(spark, data_dir) if screening is None else screening
     out = job_dir(spark, job)
-    r = k_anonymize(s, RELEASE_IDENT, RELEASE_QI, con, sa)
+    r = k_anonymize(s, RELEASE_IDENT, RELEASE_QI, con, sa, **hierarchy)
     release = write_table(r.release, f"{out}/release")
     suppressed = write_table(r.suppressed, f"{out}/suppressed")
     _levels_table(spark, RELEASE_QI, r.levels, r.raised).write.mode("overwrite").json(f"{out}/levels")
@@ -156,6 +169,46 @@ def screening_k_anonymize_release(spark: SparkSession, data_dir: str) -> DataFra
     return r.release
 
 
+def _multilevel_release(spark: SparkSession, data_dir: str) -> Release:
+    """The screening release with the supplied hierarchies for four raw demographic codes."""
+    s = lower_names(screening_table(spark, data_dir, codes=CODED_QI))
+    codes = {c.lower(): f"{c.lower()}_code" for c in CODED_QI}
+    s = s.select([F.col(codes.get(c, c)).alias(c) for c in s.columns if c not in codes.values()])
+    return anonymize_screening(
+        spark, data_dir, an.Constraint(K, MAX_SUPPRESSION_PCT), job="screening_multilevel", screening=s,
+        hierarchy=qi_hierarchy_load(spark, data_dir),
+        tops={c: DEMOGRAPHIC_TOPS[c.upper()] if c in codes else 1 for c in RELEASE_QI},
+        attributes={c.lower(): c for c in CODED_QI},
+    )
+
+
+def screening_multilevel_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-anonymous screening release with the supplied hierarchies for age, education, marital status and employment.
+
+    Also writes the release audit next to the release.
+    """
+    r = _multilevel_release(spark, data_dir)
+    an.release_audit(r.screening, r.release, RELEASE_QI, RELEASE_SA).write.json(f"{r.folder}/audit")
+    return r.release
+
+
+def joint_release_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pair of three releases gives away about people who are in both."""
+    releases = {
+        "screening_k_anonymize_release": (_k_release(spark, data_dir).release, RELEASE_QI),
+        "screening_multilevel_release": (_multilevel_release(spark, data_dir).release, RELEASE_QI),
+        "demographics_k_anonymize_release": (demographics_k_anonymize_release(spark, data_dir), DEMOGRAPHIC_QI),
+    }
+    pairs = [
+        risk.joint_risk(a, b, KEY, qi_a, qi_b, K).select(
+            F.lit(name_a).alias("release_a"), F.lit(name_b).alias("release_b"),
+            "participants", "classes", "joint_k", "uniques", F.col("below_k").alias(f"below_{K}"),
+        )
+        for (name_a, (a, qi_a)), (name_b, (b, qi_b)) in itertools.combinations(releases.items(), 2)
+    ]
+    return reduce(DataFrame.unionAll, pairs)
+
+
 def screening_l_diversify_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-anonymous, 2-diverse (in race) screening release."""
     con = an.Constraint(K, MAX_SUPPRESSION_PCT, l=L_DIVERSITY)
@@ -213,20 +266,13 @@ def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographics_k_anonymize_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-anonymous demographics generalized with the supplied multi-level hierarchy."""
-    demo = latest_demographics(spark, data_dir)
-    h = qi_hierarchy_load(spark, data_dir)
-    lt = an.hierarchy_level_table(demo, DEMOGRAPHIC_QI, h, DEMOGRAPHIC_TOPS)
-    con = an.Constraint(K, MAX_SUPPRESSION_PCT)
-    result = an.greedy_search(lt, con)
     out = job_dir(spark, "demographics_k_anonymize")
-    keep = an.passing_classes(lt, result.levels, con)
-    gen = an.apply_hierarchy(demo, h, result.levels)
-    gen = gen.select(KEY, *[F.col(q(c)).cast("string").alias(c) for c in DEMOGRAPHIC_QI])
-    released, suppressed = an.split_release(gen, list(DEMOGRAPHIC_QI), keep)
-    release = write_table(released, f"{out}/release")
-    suppressed_ids = suppressed.select(KEY)
-    demo.join(suppressed_ids, KEY, "left_semi").write.mode("overwrite").parquet(f"{out}/suppressed")
-    _levels_table(spark, DEMOGRAPHIC_QI, result.levels, result.raised).write.mode("overwrite").json(f"{out}/levels")
+    demo = write_table(latest_demographics(spark, data_dir), f"{out}/latest")
+    h = qi_hierarchy_load(spark, data_dir)
+    r = k_anonymize(demo, [], DEMOGRAPHIC_QI, an.Constraint(K, MAX_SUPPRESSION_PCT), hierarchy=h, tops=DEMOGRAPHIC_TOPS)
+    release = write_table(r.release, f"{out}/release")
+    write_table(r.suppressed, f"{out}/suppressed")
+    _levels_table(spark, DEMOGRAPHIC_QI, r.levels, r.raised).write.mode("overwrite").json(f"{out}/levels")
     return release
 
 

@@ -13,7 +13,7 @@ twenty symptom items eleven flags.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,9 @@ def health_history_sparse(health_history: DataFrame) -> list[str]:
     return sparse_columns(normalize_headers(health_history), ins.SPARSE_MAX_PCT, exclude=[KEY])
 
 
-def scored_parts(tables: Mapping[str, DataFrame], hh_sparse: list[str]) -> tuple[dict[str, DataFrame], list[str]]:
+def scored_parts(
+    tables: Mapping[str, DataFrame], hh_sparse: list[str], codes: Sequence[str] = ()
+) -> tuple[dict[str, DataFrame], list[str]]:
     """Each source scored per row: ``(participant_id, submitted_at, scores...)``."""
     t = {name: normalize_headers(tables[name]) for name in SCREENING_SOURCES}
     col = F.col
@@ -62,23 +64,28 @@ def scored_parts(tables: Mapping[str, DataFrame], hh_sparse: list[str]) -> tuple
         "mental_health": t["mental_health"].select(KEY, TIME, *ins.dsm5_columns(col)),
         "health_rating": t["health_rating"].select(KEY, TIME, *ins.health_rating_columns(col)),
         "whodas": t["whodas"].select(KEY, TIME, *ins.whodas_columns(col, ins.whodas_items(t["whodas"].schema))),
-        "demographics": demo.select(KEY, TIME, *ins.demographics_columns(col), ins.bilingual_column(col)),
+        "demographics": demo.select(
+            KEY, TIME, *ins.demographics_columns(col), ins.bilingual_column(col), *ins.demographic_codes(col, codes)
+        ),
         "participants": t["participants"].select(KEY, "handedness"),
     }
     return parts, kept
 
 
-def build_screening_table(tables: Mapping[str, DataFrame], hh_sparse: list[str] | None = None) -> DataFrame:
+def build_screening_table(
+    tables: Mapping[str, DataFrame], hh_sparse: list[str] | None = None, codes: Sequence[str] = ()
+) -> DataFrame:
     """The screening table: one row per distinct non-null participant id.
 
     ``tables`` maps each of :data:`SCREENING_SOURCES` to its raw table.
     ``hh_sparse`` (computed when not given) lists the sparse health-history
     columns, which depends on the data and so fixes the schema before the
-    plan is built.
+    plan is built.  ``codes`` names demographic answers to add as given, from
+    the same submission, as ``<name>_code``.
     """
     if hh_sparse is None:
         hh_sparse = health_history_sparse(tables["health_history"])
-    parts, _ = scored_parts(tables, hh_sparse)
+    parts, _ = scored_parts(tables, hh_sparse, codes)
     merged = merge_latest(parts)
     cols = [F.col(KEY)]
     for name, df in parts.items():
