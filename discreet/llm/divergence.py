@@ -17,7 +17,8 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from discreet.llm import kernels as k
@@ -32,9 +33,6 @@ _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _BITS = 1 << 24
 _PAGE = 4096  # bytes of each bitmap that Spark builds
 
-#: Shares count in units of one over this.
-SCALE = 1_000_000_000
-
 
 def _salts(rows: pa.RecordBatch) -> np.ndarray:
     """A number for each row's language."""
@@ -55,9 +53,10 @@ def count_prefixes(
     """Documents and occurrences of each prefix of ``high`` bytes, or of the whole term if it is shorter.
 
     Looks only at terms of over ``low`` bytes whose first ``low`` bytes are
-    ``alive``.  Counts are per language and source within a block of texts.
+    ``alive``.  Counts are within a block of texts, per language for prefixes,
+    and per language and source for whole terms.
     """
-    for rows, data, at in k.blocks(batches, "text", max_rows=1 << 14):
+    for rows, data, at in k.blocks(batches, "text", 1 << 22, 1 << 14):
         start, end, doc = k.runs(_LETTER[data], at)
         longer = end - start > low
         start, end, doc = start[longer], end[longer], doc[longer]
@@ -74,7 +73,7 @@ def count_prefixes(
         n, one = np.diff(np.r_[heads, len(order)]), order[heads]
         source = k.text_bytes(rows.column("source"))
         site = k.mix(k.ranges(k.prefix(k.codes(source[0])), source[1][:-1], source[1][1:]) ^ salts)
-        order, heads = _groups(k.mix(term[one] ^ site[doc[one]]))
+        order, heads = _groups(k.mix(term[one] ^ np.where(whole[one], site[doc[one]], salts[doc[one]])))
         docs, first = np.diff(np.r_[heads, len(order)]), one[order[heads]]
         n = np.add.reduceat(n[order], heads) if len(heads) else n
         sizes = end[first] - start[first]
@@ -84,9 +83,10 @@ def count_prefixes(
             pa.large_binary(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(k.FOLD[data[places]])]
         )
         of = pa.array(doc[first])
+        sources = pc.if_else(pa.array(whole[first]), rows.column("source").take(of), pa.scalar(None, pa.string()))
         yield pa.RecordBatch.from_arrays(
             [
-                rows.column("lang").take(of), rows.column("source").take(of), terms.cast(pa.binary()),
+                rows.column("lang").take(of), sources, terms.cast(pa.binary()),
                 pa.array(whole[first]), pa.array(docs.astype(np.int64)), pa.array(n.astype(np.int64)),
             ],
             ["lang", "source", "term", "whole", "docs", "n"],
@@ -131,6 +131,7 @@ def frequent_terms(docs: DataFrame, min_docs: int, first: int = 4) -> DataFrame:
     while True:
         found = (
             docs.mapInArrow(partial(count_prefixes, low=low, high=high, alive=alive), schema)
+            .repartition("lang", "term", "whole")  # serves both aggregations; blocks are added up already
             .groupBy("lang", "term", "whole", "source")
             .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
             .groupBy("lang", "term", "whole")
@@ -145,29 +146,58 @@ def frequent_terms(docs: DataFrame, min_docs: int, first: int = 4) -> DataFrame:
         low, high = high, 2 * high
 
 
-def add_distances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over terms of the distance between all sources of a language, as one matrix each."""
+def shares(n: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Smoothed shares in billionths, plus one: ``10 ** 9 * (n + 2) // totals + 1``.
+
+    Three steps of long division, so that no product overflows.
+    """
+    rest, out = n + 2, np.zeros_like(n)
+    for _ in range(3):
+        rest = rest * 1000
+        out = out * 1000 + rest // totals
+        rest = rest % totals
+    return out + 1
+
+
+def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
+
+
+def score_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distances between sources, added up over terms, and the terms that a source uses more than its language.
+
+    Rows come with ``lang``, ``term``, ``counts`` (place of a source and its
+    occurrences) and ``totals`` of all sources and of the language.  Sources
+    are known by their places.  A mark has a term and no second source.
+    """
     sums: dict[str, np.ndarray] = {}
-    for rows in batches:
-        langs, shares = rows.column("lang"), rows.column("shares")
-        for lang in langs.unique().to_pylist():
-            own = shares.filter(pa.compute.equal(langs, lang))
-            p = own.flatten().to_numpy().reshape(len(own), -1)
-            sums.setdefault(lang, np.zeros((p.shape[1],) * 2, np.int64))
-            for i in range(p.shape[1]):
-                q = p[:, i : i + 1]
-                sums[lang][i] += ((p - q) ** 2 // (p + q)).sum(axis=0)
-    for lang, matrix in sums.items():
-        a, b = np.nonzero(matrix)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(a), pa.string()), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(matrix[a, b])],
-            ["lang", "a", "b", "value"],
-        )
 
+    def batch(lang: str, a: np.ndarray, b: np.ndarray | None, terms: pa.Array | None, values: np.ndarray) -> pa.RecordBatch:
+        columns = [
+            pa.array([lang] * len(a), pa.string()), pa.array(a, pa.int32()),
+            pa.nulls(len(a), pa.int32()) if b is None else pa.array(b, pa.int32()),
+            pa.nulls(len(a), pa.string()) if terms is None else terms, pa.array(values),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "a", "b", "term", "value"])
 
-def share(n: Column, total: Column, kinds: Column) -> Column:
-    """Smoothed share of a term, as a whole number above 0 in units of ``1 / SCALE``."""
-    return 1 + F.call_function("div", (n + 2).cast("decimal(20,0)") * SCALE, total + 2 * kinds)
+    for rows in batches:
+        for lang in rows.column("lang").unique().to_pylist():
+            own = rows.filter(pc.equal(rows.column("lang"), lang))
+            totals = own.column("totals")[0].values.to_numpy()
+            counts, term = own.column("counts").flatten(), pc.list_parent_indices(own.column("counts")).to_numpy()
+            n = np.zeros((own.num_rows, len(totals)), np.int64)
+            n[term, counts.field("a").to_numpy()] = counts.field("n").to_numpy()
+            n[:, -1] = n.sum(axis=1)
+            p = shares(n, totals)
+            p, q = p[:, :-1], p[:, -1:]
+            at, source = np.nonzero((n[:, :-1] > 0) & (p > q))
+            yield batch(lang, source, None, own.column("term").take(pa.array(at)), distance(p, q)[at, source])
+            total = sums.setdefault(lang, np.zeros((p.shape[1],) * 2, np.int64))
+            for i in range(p.shape[1]):
+                total[i] += distance(p, p[:, i : i + 1]).sum(axis=0)
+    for lang, total in sums.items():
+        a, b = np.nonzero(total)
+        yield batch(lang, a, b, None, total[a, b])
 
 
 def compare_sources(
@@ -195,41 +225,32 @@ def compare_sources(
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     rows = docs.select(text(lang_col).alias("lang"), text(source_col).alias("source"), text(text_col).alias("text"))
     terms = write_table(frequent_terms(rows, min_docs), job_dir(spark, "frequent-terms"))
-    totals = terms.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = (
-        rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
-        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
-        .join(terms.groupBy("lang").agg(F.count("*").alias("kinds")), "lang", "left")
-    )
-    sources = write_table(sources, job_dir(spark, "corpus-sources"))
-
-    by_source = F.map_from_entries("counts")
-    added = lambda array, field: F.aggregate(array, F.lit(0).cast("long"), lambda done, x: done + x[field])
-    shares = terms.join(sources, "lang").select(
-        "lang",
-        "term",
-        share(added("counts", "n"), added("sources", "total"), F.col("kinds")).alias("q"),
-        F.transform(
-            "sources",
-            lambda s: share(F.coalesce(F.try_element_at(by_source, s["source"]), F.lit(0)), s["total"], F.col("kinds")),
-        ).alias("shares"),
-        F.transform("sources", lambda s: F.when(F.map_contains_key(by_source, s["source"]), s["source"])).alias("users"),
-    )
-    p, q = F.col("p"), F.col("q")
-    marks = (
-        shares.select("lang", "term", "q", F.inline(F.arrays_zip(F.col("users").alias("source"), F.col("shares").alias("p"))))
-        .where(F.col("source").isNotNull() & (p > q))
-        .select("lang", "source", F.col("term").alias("item"), F.call_function("div", (p - q) * (p - q), p + q).alias("value"))
+    counts = terms.select("lang", "term", F.inline("counts"))
+    kinds = terms.groupBy("lang").agg(F.count("*").alias("kinds"))
+    found = (
+        rows.select("lang", "source").distinct()
+        .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total")))).alias("all"))
+        .join(kinds, "lang", "left")
     )
-    distances = (
-        shares.select("lang", "shares").mapInArrow(add_distances, "lang string, a int, b int, value long")
-        .groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    found = write_table(found, job_dir(spark, "corpus-sources"))
+    sources = found.select("lang", "all", F.posexplode("all").alias("a", "one")).select("lang", "all", "a", F.col("one.source").alias("source"))
+    names = sources.select("lang", "a", "source")
+
+    whole = F.aggregate("all", F.lit(0).cast("long"), lambda done, s: done + s["total"])
+    totals = F.transform(F.concat(F.col("all.total"), F.array(whole)), lambda total: total + 2 * F.col("kinds"))
+    scores = (
+        counts.join(names, ["lang", "source"]).groupBy("lang", "term").agg(F.collect_list(F.struct("a", "n")).alias("counts"))
+        .join(found.select("lang", totals.alias("totals")), "lang")
+        .select("lang", "term", "counts", "totals")
+        .mapInArrow(score_terms, "lang string, a int, b int, term string, value long")
     )
-    one = sources.select("lang", "sources", F.posexplode("sources").alias("a", "one"))
-    both = one.select("lang", "a", F.col("one.source").alias("source"), F.posexplode("sources").alias("b", "other"))
-    pairs = (
-        both.where("a != b").join(distances, ["lang", "a", "b"], "left")
-        .select("lang", "source", F.col("other.source").alias("item"), F.coalesce("value", F.lit(0).cast("long")).alias("value"))
+    scores = write_table(scores, job_dir(spark, "source-scores"))
+    marks = scores.where("term is not null").join(names, ["lang", "a"]).select("lang", "source", F.col("term").alias("item"), "value")
+    distances = scores.where("term is null").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    both = sources.select("lang", "a", "source", F.posexplode("all.source").alias("b", "item")).where("a != b")
+    pairs = both.join(distances, ["lang", "a", "b"], "left").select(
+        "lang", "source", "item", F.coalesce("value", F.lit(0).cast("long")).alias("value")
     )
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     ranked = lambda part, found: found.select("lang", "source", F.lit(part).alias("part"), "item", "value", rank.alias("rank"))
