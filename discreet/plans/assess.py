@@ -107,6 +107,7 @@ def assess_file(
     qi: Sequence[str],
     sa: str | None = None,
     nulls: str = "drop",
+    multi_line: bool = False,
 ) -> dict[str, DataFrame]:
     """Load a CSV or TSV file and report what an analyst looks at.
 
@@ -115,8 +116,9 @@ def assess_file(
     the normalized difference, most telling column first).  Headers are
     stripped.  The default null policy drops rows with a missing QI and
     ignores missing sensitive values, as an interactive review does.
+    ``multi_line`` allows line breaks in quoted values.
     """
-    df = normalize_headers(scan_delimited(spark, path), first=False, strip=True)
+    df = normalize_headers(scan_delimited(spark, path, multi_line=multi_line), first=False, strip=True)
     missing = [c for c in list(qi) + ([sa] if sa else []) if c not in df.columns]
     if missing:
         raise ValueError(f"columns not in {path}: {missing}")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from discreet.operators import clean, dedup, quality
+from discreet.operators.deliveries import LatestTable
 from discreet.plans import instruments as ins
 from discreet.plans.schemas import INSTRUMENT_SCHEMAS, QUESTIONNAIRES, check_schema
 from discreet.session import job_dir
@@ -71,19 +72,16 @@ def bdi_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ins.score_bdi(read_table(spark, data_dir, "bdi"))
 
 
-def latest_submission_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_submission_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert mental-health submissions into a current table keyed by participant.
 
-    The target starts empty; the submissions are merged in, then merged in
-    again to show the merge is idempotent.  Each merge writes a new version
-    of the target, so a failed run never leaves a half-written table.
+    ``target`` is the folder of the table, which later runs can go on with; by
+    default a new one is made.  Merging the same submissions again changes
+    nothing, and a failed run leaves the table as it was.
     """
-    incoming = read_table(spark, data_dir, "mental_health")
-    out = job_dir(spark, "latest_submission_upsert")
-    target = incoming.limit(0)
-    for version in (1, 2):
-        target = write_table(dedup.upsert_latest(target, incoming), f"{out}/target/v={version}")
-    return target
+    table = LatestTable(spark, target or f"{job_dir(spark, 'latest_submission_upsert')}/target")
+    table.merge(read_table(spark, data_dir, "mental_health"))
+    return table.read()
 
 
 def instrument_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

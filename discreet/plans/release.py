@@ -29,7 +29,14 @@ from discreet.plans.assess import k_anonymize
 from discreet.plans.disclosure import screening_table
 from discreet.plans.screening import RELEASE_IDENT, RELEASE_QI, RELEASE_SA
 from discreet.session import job_dir
-from discreet.sources.hierarchy import build_star_hierarchy, load_hierarchy, write_hierarchy
+from discreet.sources.hierarchy import (
+    build_star_hierarchy,
+    load_hierarchy,
+    read_hierarchy,
+    uncovered_values,
+    write_hierarchy,
+    write_hierarchy_lines,
+)
 from discreet.sources.tables import read_table, write_table
 
 K = 15
@@ -76,6 +83,21 @@ def qi_hierarchy_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_hierarchy(read_table(spark, data_dir, "qi_hierarchy"))
 
 
+def hierarchy_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that the supplied hierarchies don't cover, and how many people have them.
+
+    The hierarchies are written as one headerless file set per attribute and
+    read back from there, as a user's own files would be.
+    """
+    folder = f"{job_dir(spark, 'hierarchy_gaps')}/hierarchies"
+    write_hierarchy_lines(read_table(spark, data_dir, "qi_hierarchy"), folder)
+    hierarchy = read_hierarchy(spark, {c: f"{folder}/attribute={c}" for c in (*DEMOGRAPHIC_QI, "handedness")})
+    gaps = uncovered_values(latest_demographics(spark, data_dir), hierarchy, DEMOGRAPHIC_QI).unionAll(
+        uncovered_values(read_table(spark, data_dir, "participants"), hierarchy, ["handedness"])
+    )
+    return gaps.withColumnRenamed("rows", "participants")
+
+
 def latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest raw demographics per participant, -999 as NULL in the QIs."""
     demo = latest_per_key(read_table(spark, data_dir, "demographics"))

@@ -81,16 +81,30 @@ def write_hierarchy(hierarchy: DataFrame, directory: str) -> None:
     )
 
 
+def write_hierarchy_lines(lines: DataFrame, directory: str) -> None:
+    """Write ``(attribute, value, levels ARRAY<STRING>)`` lines as headerless CSV files.
+
+    Each attribute gets its folder ``directory/attribute=<name>/``.  A line is
+    a value and its labels in level order.  All fields are quoted, so commas
+    and quotes in labels stay; line breaks in them are not supported.
+    """
+    fields = F.transform(
+        F.concat(F.array("value"), F.col("levels")), lambda x: F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"'))
+    )
+    lines.select("attribute", F.array_join(fields, ",").alias("line")).write.partitionBy("attribute").text(directory)
+
+
 def read_hierarchy(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read headerless CSV hierarchies, field ``i`` being level ``i``.
 
     ``paths`` maps an attribute to a file or folder.  Fields are read as
     text (never type-inferred) so that the labels match values rendered with
-    :func:`discreet.functions.text_of`.  Returns the long form.
+    :func:`discreet.functions.text_of`.  Quoted fields may hold commas and
+    doubled quotes.  Repeated lines count once.  Returns the long form.
     """
     parts = []
     for attribute, path in paths.items():
-        raw = spark.read.option("header", False).option("inferSchema", False).csv(path)
+        raw = spark.read.option("header", False).option("inferSchema", False).option("escape", '"').csv(path)
         fields = F.array(*[F.col(c) for c in raw.columns])
         parts.append(
             raw.select(
@@ -105,6 +119,21 @@ def read_hierarchy(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return out.dropDuplicates()
 
 
+def uncovered_values(df: DataFrame, hierarchy: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Values of some columns that have no line in a hierarchy, with the rows that hold them.
+
+    Values are compared as exact text.  NULL never has a line.  Returns
+    ``(attribute, value, rows, pct)``, ``pct`` being the share of all rows.
+    """
+    stacked = df.select([text_of(c).alias(c) for c in attributes]).unpivot(
+        ids=[], values=list(attributes), variableColumnName="attribute", valueColumnName="value"
+    )
+    counted = stacked.groupBy("attribute", "value").agg(F.count("*").alias("rows"))
+    known = hierarchy.where("value is not null").select("attribute", "value").distinct()
+    total = df.agg(F.count("*")).scalar()
+    return counted.join(known, ["attribute", "value"], "left_anti").select("*", (100 * F.col("rows") / total).alias("pct"))
+
+
 def read_star_hierarchy_folder(spark: SparkSession, directory: str) -> DataFrame:
     """Read back a folder written by :func:`write_hierarchy` in long form."""
     raw = (

@@ -6,7 +6,15 @@ import tempfile
 
 from discreet.sources.delimited import NA_TOKENS, scan_delimited, write_delimited
 from discreet.sources.dictionary import flatten_dictionary, invalid_dictionaries
-from discreet.sources.hierarchy import build_star_hierarchy, read_star_hierarchy_folder, write_hierarchy
+from discreet.sources.hierarchy import (
+    build_star_hierarchy,
+    load_hierarchy,
+    read_hierarchy,
+    read_star_hierarchy_folder,
+    uncovered_values,
+    write_hierarchy,
+    write_hierarchy_lines,
+)
 
 
 def test_delimited_na_tokens_and_types(spark):
@@ -28,7 +36,7 @@ def test_delimited_na_tokens_and_types(spark):
 def test_delimited_free_text_round_trip(spark, tmp_path):
     said = ['a "quoted" word', 'ends with "', "a\ttab", "two\nlines", "back\\slash", 'both \\" of them']
     write_delimited(spark.createDataFrame(list(enumerate(said)), "i int, said string"), f"{tmp_path}/said.tsv")
-    assert dict(scan_delimited(spark, f"{tmp_path}/said.tsv").collect()) == dict(enumerate(said))
+    assert dict(scan_delimited(spark, f"{tmp_path}/said.tsv", multi_line=True).collect()) == dict(enumerate(said))
 
 
 def test_hierarchy_round_trip(spark):
@@ -72,3 +80,14 @@ def test_read_dictionary_files(spark):
 
     got = {(r["file_name"], r["column_name"]): r["entry"] for r in read_dictionary(spark, folder).collect()}
     assert got == {("a.json", "AGE"): '{"Units":"years"}', ("a.json", "N"): "3"}
+
+
+def test_hierarchy_files_keep_labels_with_commas(spark, tmp_path):
+    lines = [("AGE", "7", ["5, 6 or 7", 'a "child"', "*"]), ("AGE", "7", ["5, 6 or 7", 'a "child"', "*"]), ("SEX", "1", ["*"])]
+    schema = "attribute string, value string, levels array<string>"
+    write_hierarchy_lines(spark.createDataFrame(lines, schema), f"{tmp_path}/h")
+    read = read_hierarchy(spark, {c: f"{tmp_path}/h/attribute={c}" for c in ("AGE", "SEX")})
+    assert sorted(map(tuple, read.collect())) == sorted(map(tuple, load_hierarchy(spark.createDataFrame(lines, schema)).collect()))
+    people = spark.createDataFrame([(7,), (7,), (8,), (None,)], "AGE int")
+    gaps = {tuple(r) for r in uncovered_values(people, read, ["AGE"]).collect()}
+    assert gaps == {("AGE", "8", 1, 25.0), ("AGE", None, 1, 25.0)}
