@@ -27,17 +27,20 @@ from discreet.llm import kernels as k
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements without content, which are never closed.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is not text of the page.
-HIDDEN = "script|style|noscript|template|svg|iframe|object|head|select|textarea|button|title"
+#: Elements whose content is no markup, up to their own end tag, and no text of the page.
+RAW = "script|style|noscript|iframe|textarea|title"
+#: Elements with markup inside that is no text of the page.
+HIDDEN = frozenset("template svg object select button".split())
 #: Markup that names an article, and markup or class names that rule it out.
 ARTICLE = frozenset("article main".split())
 OTHER = frozenset(
     "nav header footer aside form menu dialog ad ads advert advertisement banner sidebar comment comments cookie "
-    "consent notice newsletter related share social breadcrumb pagination".split()
+    "consent notice newsletter related share social breadcrumb pagination replies responses discussion disqus promo "
+    "sponsored subscribe".split()
 )
 
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b.*?(?:</(?P=hidden)\s*>|(?=<body\b)|\Z)"""
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)(?:>|\Z)|<[!?][^>]*>""",
     re.I | re.S,
 )
@@ -70,8 +73,9 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                 return
 
     at, links = 0, 0
+    hidden: int | None = None  # elements around the outermost hidden one
     for found in _TOKEN.finditer(page):
-        if found.start() > at:
+        if found.start() > at and hidden is None:
             held.append(page[at : found.start()])
             linked += (found.start() - at) * (links > 0)
         at = found.end()
@@ -79,6 +83,18 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         if tag is None:
             continue
         tag = tag.lower()
+        if hidden is not None and found["end"] and tag not in [t for t, _ in stack[hidden:]] and tag in [t for t, _ in stack]:
+            # The end of an element around the hidden one, which was never closed itself.
+            del stack[hidden:]
+            hidden = None
+        if hidden is not None or tag in HIDDEN:  # hidden elements don't break the text around them
+            if found["end"]:
+                close((tag,))
+                hidden = None if hidden is None or len(stack) <= hidden else hidden
+            elif tag not in VOID:
+                hidden = len(stack) if hidden is None else hidden
+                stack.append((tag, ()))
+            continue
         if tag == "a":
             links = 0 if found["end"] else 1
         if tag == "br":
@@ -95,7 +111,8 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             rest = found["rest"]
             names = " ".join(filter(None, (g for m in _NAMES.findall(rest) for g in m))) if "=" in rest else ""
             stack.append((tag, tuple(re.findall(r"[a-z]+", names.lower()))))
-    held.append(page[at:])
+    if hidden is None:
+        held.append(page[at:])
     flush()
     return out
 
@@ -253,6 +270,26 @@ def train_labeller(pages: list[str], steps: int = 150, longest: int = 80) -> lis
     return weights
 
 
+def example_pages(n: int = 200) -> list[str]:
+    """Made-up pages of common layouts, for corpora whose pages don't mark their articles."""
+    rng = np.random.default_rng(11)
+    words = "time people water story city music house light river paper garden winter market letter morning road".split()
+    say = lambda low, high: " ".join(rng.choice(words, rng.integers(low, high))).capitalize()
+    links = lambda: "".join(f"<li><a href=/{i}>{say(1, 3)}</a></li>" for i in range(rng.integers(3, 8)))
+    around = sorted(OTHER - {"nav", "header", "footer", "aside", "form", "menu", "dialog"})
+    pages = []
+    for _ in range(n):
+        other = lambda: f"<div class={rng.choice(around)}><p>{say(2, 12)}</p><ul>{links()}</ul></div>"
+        body = "".join(f"<p>{say(15, 60)}.</p>" + (f"<h2>{say(2, 6)}</h2>" if rng.random() < 0.2 else "") for _ in range(rng.integers(2, 9)))
+        tag = rng.choice(("article", "main"))
+        pages.append(
+            f"<body><header><h1>{say(1, 3)}</h1></header><nav><ul>{links()}</ul></nav>{other() * int(rng.integers(0, 2))}"
+            f"<div class=content><{tag}><h1>{say(3, 8)}</h1>{body}</{tag}></div>{other()}<aside>{other()}</aside>"
+            f"<footer><p>{say(3, 9)}</p></footer></body>"
+        )
+    return pages
+
+
 def extract_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", sample: int = 300
 ) -> DataFrame:
@@ -263,12 +300,17 @@ def extract_text(
     block becomes one space, and blocks are joined by one space.
 
     A null or empty page gives an empty text.  If no sampled page marks its
-    article, every visible block counts as main text.  Repeated rows are
+    article, the labeller learns from made-up pages instead.  Repeated rows are
     extracted each by itself; an empty table gives an empty result.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"))
     drawn = rows.where(F.col("html").isNotNull()).select(F.xxhash64("url", "id").alias("draw"), "html")
-    weights = train_labeller([r["html"] for r in drawn.orderBy("draw", F.xxhash64("html")).limit(sample).collect()])
+    # Every task sends up to ``sample`` rows to the driver, so few more than needed may reach the sort.
+    share = 4 * sample / max(pages.count(), 1)
+    if share < 1:
+        drawn = drawn.where(F.col("draw") < int((share - 0.5) * 2**64))
+    chosen = [r["html"] for r in drawn.orderBy("draw", F.xxhash64("html")).limit(sample).collect()]
+    weights = train_labeller(chosen) or train_labeller(example_pages())
     shared = pages.sparkSession.sparkContext.broadcast(weights)
     kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("id", "url"))
 
@@ -276,12 +318,9 @@ def extract_text(
         paths: dict[tuple[str, ...], np.ndarray] = {}
         for part, _, _ in k.blocks(batches, "html", 4 << 20):
             blocks = [leaf_blocks(page or "") for page in part.column("html").to_pylist()]
-            if shared.value is None:
-                good = [np.ones(len(b)) for b in blocks]
-            else:
-                flat = [b for page in blocks for b in page]
-                sizes = np.cumsum([len(page) for page in blocks])[:-1]
-                good = label_blocks(np.split(block_vectors(flat, paths), sizes), shared.value) if flat else [[]] * len(blocks)
+            flat = [b for page in blocks for b in page]
+            sizes = np.cumsum([len(page) for page in blocks])[:-1]
+            good = label_blocks(np.split(block_vectors(flat, paths), sizes), shared.value) if flat else [[]] * len(blocks)
             if len(paths) > 50_000:
                 paths.clear()
             texts = [" ".join(b[1] for b, p in zip(page, ps, strict=True) if p >= 0.5) for page, ps in zip(blocks, good, strict=True)]

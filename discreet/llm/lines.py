@@ -41,13 +41,13 @@ def drop_boilerplate(
     site_col: str = "source",
     text_col: str = "text",
     max_ratio: float = 0.1,
-    min_docs: int = 5,
+    min_docs: int = 2,
 ) -> DataFrame:
     """Drop the lines that stand in over ``max_ratio`` of a site's documents.
 
     The document with the smallest id keeps its copy, so no line vanishes from
     the corpus.  A line must stand in at least ``min_docs`` documents: on a
-    site of three pages every line has a large share.  Returns all columns of
+    small site every line has a large share.  Returns all columns of
     ``docs``, ``text_col`` without those lines, and then ``n_lines`` and
     ``n_dropped`` in place of any columns of these names.
 
