@@ -133,9 +133,12 @@ def label_encode_mapping(df: DataFrame, columns: Sequence[str], order_by: Sequen
 
     Rows are ordered by ``order_by``; a value's code is the rank of its first
     row among the first rows of all values of that column, from 0.  NULL
-    gets a code too.  One aggregation finds each value's first row; the
-    ranking window is partitioned by column and runs over distinct values
-    only, never over rows.
+    gets a code too.  Values whose first rows have equal orders go by value.
+
+    One aggregation finds each value's first row.  The values are then sorted
+    over range partitions, and a value's rank is its place in its partition
+    plus the number of values in those before, so a column with many values is
+    ranked by many tasks.
     """
     order = F.struct(*[F.col(q(c)) for c in order_by])
     stacked = df.select(
@@ -146,8 +149,16 @@ def label_encode_mapping(df: DataFrame, columns: Sequence[str], order_by: Sequen
         ).alias("x")
     ).select("x.*")
     first = stacked.groupBy("column_name", "value").agg(F.min("o").alias("first"))
-    w = Window.partitionBy("column_name").orderBy("first")
-    return first.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    ranged = first.repartitionByRange("column_name", "first", "value").withColumn("part", F.spark_partition_id())
+    ranged = cut_lineage(ranged)  # the counts below must be those of the same partitions
+    before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("column_name", "part").agg(F.count("*").alias("n")).select(
+        "column_name", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+    )
+    place = F.row_number().over(Window.partitionBy("column_name", "part").orderBy("first", "value"))
+    ranked = ranged.select("column_name", "part", "value", place.alias("place"))
+    code = (F.col("offset") + F.col("place") - 1).cast("int").alias("code")
+    return ranked.join(offsets, ["column_name", "part"]).select("column_name", "value", code)
 
 
 def label_encode(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:

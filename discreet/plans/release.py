@@ -24,6 +24,7 @@ from discreet.operators import anonymize as an
 from discreet.operators import risk
 from discreet.operators.clean import lower_names, null_sentinels, q
 from discreet.operators.dedup import KEY, latest_per_key
+from discreet.operators.inference import guess_left_out
 from discreet.operators.profile import preview
 from discreet.plans.assess import k_anonymize
 from discreet.plans.disclosure import screening_table
@@ -214,6 +215,12 @@ def screening_multilevel_release(spark: SparkSession, data_dir: str) -> DataFram
     return r.release
 
 
+def suppressed_inference_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guesses of the depression flag of participants that the k-anonymous release leaves out."""
+    r = _k_release(spark, data_dir)
+    return guess_left_out(r.release, r.suppressed, KEY, "depressive_indication")
+
+
 def joint_release_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pair of three releases gives away about people who are in both."""
     releases = {
