@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -169,11 +169,16 @@ class Fragments(dict):
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", digests: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    digests: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Encode every whole text and decode it again.
 
-    Returns ``id_col``, ``n_tokens`` and either ``ids`` (array of int) and
+    Returns ``id_col``, the columns in ``keep``, ``n_tokens`` and either ``ids`` (array of int) and
     ``decoded``, or with ``digests`` their SHA-256 as lowercase hex
     (``ids_sha256`` over little-endian unsigned 32-bit ids,
     ``decoded_sha256`` over UTF-8).  A null text counts as empty.  Repeated
@@ -181,7 +186,8 @@ def encode_texts(
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kept = F.struct(F.lit(None).cast("int").alias("none"), *(F.col(c) for c in keep))
+    rows = docs.select(F.col(id_col).alias("id"), kept.alias("kept"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +207,7 @@ def encode_texts(
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
+                    part.column("kept"),
                     pa.array(lengths, pa.int64()),
                     pa.array(ids, pa.string() if digests else pa.list_(pa.int32())),
                     pa.array(texts, pa.string()),
@@ -208,7 +215,7 @@ def encode_texts(
                 names,
             )
 
-    names = ["id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
-    types = (kind, "long", "string" if digests else "array<int>", "string")
+    names = ["id", "kept", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
+    types = (kind, rows.schema["kept"].dataType.simpleString(), "long", "string" if digests else "array<int>", "string")
     out = rows.mapInArrow(encode, ", ".join(f"{n} {t}" for n, t in zip(names, types, strict=True)))
-    return out.withColumnRenamed("id", id_col)
+    return out.select(F.col("id").alias(id_col), *(F.col("kept")[c].alias(c) for c in keep), *names[2:])

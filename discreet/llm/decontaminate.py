@@ -38,7 +38,10 @@ def find_places(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
 
     Returns ``doc``, ``item`` and ``shift``, the position that the item's
     first word would have; ``exact`` tells whether both terms agree on it, or
-    only stand within ``slop`` words of their places.
+    the second only stands within ``slop`` words of its place.
+
+    Positions are compared within stretches of ``2 * slop + 1`` words, so the
+    work grows with the length of a text, also where a word fills all of it.
     """
     seen = index.groupBy("term_id").agg(F.count("*").alias("df"))
     ranked = (
@@ -56,10 +59,15 @@ def find_places(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
     first = postings.join(pairs, postings.term_id == pairs.term_a).select(
         "doc", "item", "term_b", "at_b", (F.col("pos") - F.col("at_a")).alias("shift")
     )
-    second = postings.select("doc", F.col("term_id").alias("term_b"), F.col("pos").alias("pos_b"))
+    stretch = lambda pos: F.floor(pos / (2 * slop + 1))
+    due = F.col("shift") + F.col("at_b")
+    first = first.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(due - slop), stretch(due + slop)))))
+    second = postings.select(
+        "doc", F.col("term_id").alias("term_b"), F.col("pos").alias("pos_b"), stretch(F.col("pos")).alias("stretch")
+    )
     near = F.abs(F.col("pos_b") - F.col("at_b") - F.col("shift"))
     return (
-        first.join(second, ["doc", "term_b"])
+        first.join(second, ["doc", "term_b", "stretch"])
         .where(near <= slop)
         .groupBy("doc", "item", "shift")
         .agg(F.max(near == 0).alias("exact"))
@@ -75,6 +83,7 @@ def find_benchmark(
     item_text_col: str = "text",
     window: int = 10,
     slop: int = 3,
+    close: float = 0.8,
 ) -> DataFrame:
     """Benchmark passages in every document.
 
@@ -82,8 +91,9 @@ def find_benchmark(
     item.  Returns ``id_col``, ``words`` (all words of the document), ``hits``
     (sorted positions, from 0, of the words inside an exact match), ``items``
     (sorted ids, as strings, of items with an exact match) and ``near_items``
-    (items whose two rarest words stand within ``slop`` words of their places,
-    without an exact match).
+    (items without an exact match of which a passage is found changed: its
+    rarest word is there, and at least a share ``close`` of its words, the
+    second rarest one included, stand within ``slop`` words of their places).
 
     Null texts and items have no words.  Items repeated or sharing text are all
     reported; an item without an id counts as the id "".  Rows that repeat an
@@ -128,6 +138,26 @@ def find_benchmark(
         lambda p: F.struct(p["item_id"].alias("item_id"), starts_of(p).alias("starts"), p["span"].alias("span")),
     )
     real = F.filter("checked", lambda c: F.size(c["starts"]) > 0)
+
+    def word_is_near(place: Column) -> Column:
+        """For each word of an item, whether the document has it within ``slop`` words of its place."""
+
+        def found(word: Column, i: Column) -> Column:
+            low = F.greatest(F.lit(0), place["shift"] + i - slop)
+            size = F.least(F.size("words") - 1, place["shift"] + i + slop) - low + 1
+            return F.array_contains(F.slice("words", low + 1, F.greatest(size, F.lit(0))), word)
+
+        return F.transform(place["item_words"], found)
+
+    def passage_is_near(item: Column) -> Column:
+        """Whether most words of some passage of the item are near their places."""
+        near = lambda start: F.size(F.filter(F.slice(item["near"], start + 1, item["span"]), lambda n: n))
+        return F.exists(F.sequence(F.lit(0), F.size(item["near"]) - item["span"]), lambda i: near(i) >= close * item["span"])
+
+    others = F.filter("places", lambda p: ~F.array_contains("real.item_id", p["item_id"]))
+    judged = F.transform(
+        others, lambda p: F.struct(p["item_id"].alias("item_id"), word_is_near(p).alias("near"), p["span"].alias("span"))
+    )
     covered = F.flatten(
         F.transform("real", lambda c: F.flatten(F.transform(c["starts"], lambda s: F.sequence(s, s + c["span"] - 1))))
     )
@@ -136,13 +166,14 @@ def find_benchmark(
         .select("doc", "places", terms(F.col("text")).alias("words"))
         .withColumn("checked", F.when(F.col("places").isNotNull(), checked))
         .withColumn("real", F.when(F.col("places").isNotNull(), real))
+        .withColumn("judged", F.when(F.col("places").isNotNull(), judged))
         .select(
             F.col("doc").alias(id_col),
             "words",
             F.coalesce(F.array_sort(F.array_distinct(covered)), none).alias("hits"),
             F.coalesce(F.array_sort(F.array_distinct("real.item_id")), F.array().cast("array<string>")).alias("items"),
             F.coalesce(
-                F.array_sort(F.array_except("places.item_id", "real.item_id")), F.array().cast("array<string>")
+                F.array_sort(F.array_distinct(F.filter("judged", passage_is_near)["item_id"])), F.array().cast("array<string>")
             ).alias("near_items"),
         )
     )
