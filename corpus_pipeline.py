@@ -20,7 +20,10 @@ from discreet.sources.tables import read_table, write_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language; name the language where it is missing."""
+    """Drop documents without any recognisable language; name the language where it is missing.
+
+    A null text, or one without letters, has no language.  Repeated rows are judged alike.
+    """
     found = language.identify(docs, language.train(docs), whole_rows=True).where("lang_pred != 'und'")
     columns = {c: F.col("row")[c] for c in docs.columns}
     columns["lang"] = F.coalesce(columns["lang"], F.col("lang_pred"))
@@ -28,27 +31,41 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats on over a tenth of its documents."""
-    cleaned = lines.drop_boilerplate(docs)
+    """Drop the lines that a source repeats on over a tenth of its documents.
+
+    Documents that had nothing else go too: menus alone, and copies that fill a
+    tenth of a source.  Documents without a source, and null or empty texts,
+    stay as they are.
+    """
+    cleaned = lines.drop_boilerplate(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates.
+
+    Documents without words are no duplicates and stay.
+    """
     copies = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item.
+
+    Documents without words stay.
+    """
     found = decontaminate.find_benchmark(docs, read_table(spark, data_dir, "benchmark"))
     leaks = found.where(F.size("hits") > 0).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
-    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of every document with the text that they decode to, its language and its source.
+
+    A null text counts as empty and has no tokens.
+    """
+    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep=["lang", "source"])
 
 
 STAGES = [
