@@ -56,7 +56,7 @@ def count_prefixes(
     ``alive``.  Counts are within a block of texts, per language for prefixes,
     and per language and source for whole terms.
     """
-    for rows, data, at in k.blocks(batches, "text", 1 << 22, 1 << 14):
+    for rows, data, at in k.blocks(batches, "text", 1 << 21, 1 << 14):
         start, end, doc = k.runs(_LETTER[data], at)
         longer = end - start > low
         start, end, doc = start[longer], end[longer], doc[longer]
