@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from discreet.session import job_dir
+from discreet.sources.tables import write_table
+
 
 def boilerplate_lines(docs: DataFrame, max_ratio: float, min_docs: int) -> DataFrame:
     """Per site, the hashes of its boilerplate lines with the first document of each.
@@ -64,6 +67,8 @@ def drop_boilerplate(
         F.struct(*(docs[c] for c in others)).alias("row"),
     )
     drops = boilerplate_lines(rows.where(F.col("site").isNotNull()), max_ratio, min_docs)
+    # Stored, the short list has a known size, so Spark can send it to the texts instead of moving them.
+    drops = write_table(drops, job_dir(docs.sparkSession, "boilerplate-lines"))
     lines = F.split("text", "\n")
     first = lambda line: F.element_at("drops", F.xxhash64(line))
     kept = F.filter(lines, lambda line: first(line).isNull() | (first(line) == F.col("id")))
