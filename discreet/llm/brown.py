@@ -43,6 +43,23 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def frequent_words(counted: DataFrame, limit: int) -> list[tuple[int, int]]:
+    """The ``limit`` most frequent words with their counts, equal counts by word.
+
+    Only these reach the driver, however many tasks hold the counts: words are
+    first cut off on a coarse scale of counts, and the rest is ranked in Spark.
+    """
+    step = F.floor(8 * F.log2("n"))
+    room, least = limit, 0
+    for r in sorted(counted.groupBy(step.alias("step")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        room, least = room - r["words"], r["step"]
+        if room <= 0:
+            break
+    ranked = counted.where(step >= least).orderBy(F.desc("n"), "word").limit(limit)
+    top = write_table(ranked.select("word", "n"), job_dir(counted.sparkSession, "frequent-words")).collect()
+    return sorted(((r["word"], r["n"]) for r in top), key=lambda w: (-w[1], w[0]))
+
+
 def _encode(dictionary: np.ndarray, number: np.ndarray):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts as 16-bit word numbers; 0 stands for words outside the dictionary, listed apart."""
@@ -69,10 +86,11 @@ def _encode(dictionary: np.ndarray, number: np.ndarray):
 def _sum_cells(coded: DataFrame, cells: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Count cells over all neighbouring tokens ``(previous, next)`` of the training texts.
 
-    Every task sends one table of ``size`` counts, in slices that are summed
-    in parallel; the driver gets the one sum.
+    Every task sends the cells that it saw, in slices that are summed in
+    parallel; the driver gets the one sum.
     """
     slices = max(1, min(32, size // 4096))
+    width = -(-size // slices)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
@@ -80,16 +98,19 @@ def _sum_cells(coded: DataFrame, cells: Callable[[np.ndarray, np.ndarray], np.nd
             stream = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2").astype(np.int64)
             if len(stream):
                 total += np.bincount(cells(np.r_[1, stream[:-1]], stream), minlength=size)
-        parts = np.array_split(total, slices)
+        seen = np.flatnonzero(total)
+        cuts = np.split(np.stack([seen % width, total[seen]]), np.searchsorted(seen, np.arange(1, slices) * width), axis=1)
+        parts = [i for i, cut in enumerate(cuts) if cut.size]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(slices)), pa.array([p.tobytes() for p in parts])], ["part", "body"]
+            [pa.array(parts, pa.int64()), pa.array([cuts[i].tobytes() for i in parts], pa.binary())], ["part", "body"]
         )
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(body, np.int64)
+                cell, n = np.frombuffer(body, np.int64).reshape(2, -1)
+                total.setdefault(part, np.zeros(width, np.int64))[cell] += n
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int64()), pa.array([v.tobytes() for v in total.values()], pa.binary())],
             ["part", "body"],
@@ -97,8 +118,10 @@ def _sum_cells(coded: DataFrame, cells: Callable[[np.ndarray, np.ndarray], np.nd
 
     shape = "part long, body binary"
     sums = coded.where("trains").select("ids").mapInArrow(count, shape).repartition(slices, "part").mapInArrow(add, shape)
-    rows = {r["part"]: np.frombuffer(r["body"], np.int64) for r in sums.collect()}
-    return np.concatenate([rows[i] for i in sorted(rows)]) if rows else np.zeros(size, np.int64)
+    table = np.zeros(slices * width, np.int64)
+    for r in sums.collect():
+        table[r["part"] * width : (r["part"] + 1) * width] = np.frombuffer(r["body"], np.int64)
+    return table[:size]
 
 
 def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
@@ -151,12 +174,16 @@ def _class_rare_words(coded: DataFrame, known: np.ndarray, tie: np.ndarray, widt
     """``word``, ``class`` and count ``n`` of every training word outside the dictionary."""
 
     def around(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each such word as it stands, with the classes before and after it in one number."""
+        """Each such word with the classes before and after it in one number, counted over the batch."""
         for batch in batches:
             stream = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2").astype(np.int64)
             at, word = np.flatnonzero(stream == 0), batch.column("rare").flatten().to_numpy()
             near = known[np.r_[1, stream[:-1]][at]] * width + known[stream[at + 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(near)], ["word", "near"])
+            order = np.lexsort((near, word))
+            word, near, new = word[order], near[order], np.ones(len(order), bool)
+            new[1:] = (word[1:] != word[:-1]) | (near[1:] != near[:-1])
+            n = np.diff(np.r_[np.flatnonzero(new), len(new)])
+            yield pa.RecordBatch.from_arrays([pa.array(word[new]), pa.array(near[new]), pa.array(n)], ["word", "near", "n"])
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,9 +197,9 @@ def _class_rare_words(coded: DataFrame, known: np.ndarray, tie: np.ndarray, widt
                 ["word", "class", "n"],
             )
 
-    near = coded.where("trains").select("ids", "rare").mapInArrow(around, "word long, near long")
+    near = coded.where("trains").select("ids", "rare").mapInArrow(around, "word long, near long, n long")
     # Dealt by word once, for both aggregations.
-    near = near.repartition("word").groupBy("word", "near").agg(F.count("*").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("x"))
+    near = near.repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("x"))
     return near.select("word", "x.near", "x.n").mapInArrow(choose, "word long, class long, n long")
 
 
@@ -208,11 +235,11 @@ def score_texts(
         job_dir(spark, "word-counts"),
     )
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counted.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(dictionary_size - 1).collect()
+    top = frequent_words(counted.where(F.col("word") != int(END)), dictionary_size - 1)
     ends = counted.where(F.col("word") == int(END)).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     # Number 1 is the end of a text, then words by frequency; 0 is every word outside the dictionary.
-    word = np.array([int(END), *(r["word"] for r in top)], np.int64).view(np.uint64)
-    count = np.array([0, ends, *(r["n"] for r in top)], np.int64)
+    word = np.array([int(END), *(w for w, _ in top)], np.int64).view(np.uint64)
+    count = np.array([0, ends, *(n for _, n in top)], np.int64)
     order = np.argsort(word)
     # Rows that repeat an id are told apart by a number given once, before the table is written.
     coded = write_table(
