@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from discreet.operators.dedup import KEY, TIME
 from discreet.plans.instruments import demographics_columns
+from discreet.plans.release import DEMOGRAPHIC_QI
 from discreet.session import job_dir
 from discreet.streaming.monitor import latest_summary, start_monitor
 from discreet.streaming.upsert import read_current, read_stream, stream_latest
@@ -27,7 +29,8 @@ def submission_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str |
 def uniques_stream_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Participants, classes, uniques and k of streamed demographics, latest answers only."""
     out = out_dir or job_dir(spark, "uniques_stream_monitor")
-    stream = read_stream(spark, data_dir, "demographics")
+    # Of rows with equal times, the answers decide as in the batch jobs; columns after them can't change the class.
+    stream = read_stream(spark, data_dir, "demographics").select(KEY, TIME, *DEMOGRAPHIC_QI)
     query = start_monitor(spark, stream, demographics_columns(F.col), out, f"{out}/checkpoint")
     query.awaitTermination()
     return latest_summary(spark, out)

@@ -1,32 +1,26 @@
 """Monitor re-identification risk of a stream of demographic answers.
 
-Each participant counts once, in the class of their latest answers.  The
-stream is grouped by participant with ``applyInPandasWithState``: the state
-holds the participant's latest ``(submitted_at, class)``, and when a newer
-row arrives the function emits ``(old class, -1)`` and ``(new class, +1)``.
-Each micro-batch then folds its class deltas into a versioned class-count
-table ``counts/v=<batch>`` (a small table: one row per class) and writes a
-one-row summary ``summary/batch=<batch>``: participants, classes, sample
-uniques and k.  Versions are written with overwrite, so a batch replayed
-after a restart produces the same files, and the state and offsets come
-from the checkpoint: nothing is counted twice.
+Each participant counts once, in the class of their latest answers, by the
+same rule as in :mod:`discreet.operators.dedup`.  Spark's state store holds
+the latest row of every participant (a streaming aggregation in update mode),
+so each micro-batch brings the participants whose answers changed.  They are
+stored as ``moves/batch=<batch>``.  What earlier batches stored of the same
+participants tells which class each of them leaves; the moves are folded into
+a class-count table ``counts/v=<batch>`` (one row per class), and a one-row
+summary ``summary/batch=<batch>`` follows: participants, classes, sample
+uniques and k.  A batch replayed after a restart reads earlier batches only
+and overwrites its own folders, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from discreet.operators.clean import q
-from discreet.operators.dedup import KEY, TIME
-
-STATE_SCHEMA = "ts double, cls string"
-DELTA_SCHEMA = "cls string, delta long"
+from discreet.operators.dedup import KEY, TIME, latest_struct
 
 
 def class_key(columns: Sequence[Column]) -> Column:
@@ -34,39 +28,23 @@ def class_key(columns: Sequence[Column]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def class_deltas(stream: DataFrame, qi_columns: Sequence[Column], key: str = KEY, order: str = TIME) -> DataFrame:
-    """The stream of ``(cls, delta)`` moves of participants between classes."""
-    # Defined here so that it is shipped to the workers by value, with no
-    # need for this package on their Python path.
-    def rank_key(ts: float, cls: str) -> tuple:
-        return (-math.inf if ts is None or (isinstance(ts, float) and math.isnan(ts)) else ts, cls or "")
-
-    def update(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            frame = pd.DataFrame({"ts": pdf["ts"].astype("float64").fillna(-math.inf), "cls": pdf["cls"].fillna("")})
-            top = frame.sort_values(["ts", "cls"]).iloc[-1]
-            cand = (float(top["ts"]), str(top["cls"]))
-            if best is None or cand > best:
-                best = cand
-        if best is None:
-            return
-        old = rank_key(*state.get) if state.exists else None
-        if old is not None and best <= old:
-            return
-        rows = [(old[1], -1)] if old is not None else []
-        rows.append((best[1], 1))
-        state.update((best[0], best[1]))
-        yield pd.DataFrame(rows, columns=["cls", "delta"])
-
-    keyed = stream.filter(F.col(q(key)).isNotNull()).select(
-        F.col(q(key)).alias("_id"),
-        F.unix_micros(F.col(q(order))).cast("double").alias("ts"),
-        class_key(qi_columns).alias("cls"),
-    )
-    return keyed.groupBy("_id").applyInPandasWithState(
-        update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def latest_classes(stream: DataFrame, qi_columns: Sequence[Column], key: str = KEY, order: str = TIME) -> DataFrame:
+    """The class of each participant's latest answers: ``id``, the row ``latest`` that decides it, and ``cls``.
+
+    ``stream`` has the key, the time and the columns that ``qi_columns`` read, in table order.
+    """
+    _, row = latest_struct(stream, key, order)
+    latest = stream.filter(F.col(q(key)).isNotNull()).groupBy(F.col(q(key)).alias("id")).agg(F.max(row).alias("latest"))
+    return latest.select("id", "latest", "latest.*").select("id", "latest", class_key(qi_columns).alias("cls"))
+
+
+def class_moves(now: DataFrame, before: DataFrame | None) -> DataFrame:
+    """How many participants each class gains or loses (``cls, n``) when the rows ``now`` follow those ``before``."""
+    gains = now.select("cls", F.lit(1).alias("n"))
+    if before is not None:
+        left = before.join(now.select("id"), "id", "left_semi").groupBy("id").agg(F.max_by("cls", "latest").alias("cls"))
+        gains = gains.unionAll(left.select("cls", F.lit(-1)))
+    return gains.groupBy("cls").agg(F.sum("n").alias("n"))
 
 
 def summarize(counts: DataFrame) -> DataFrame:
@@ -95,10 +73,13 @@ def start_monitor(
     available_now: bool = True,
 ):
     """Start the monitor; returns the ``StreamingQuery``."""
-    deltas = class_deltas(stream, qi_columns)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        moved = batch.groupBy("cls").agg(F.sum("delta").alias("n"))
+        folder = f"{out_dir}/moves/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        stored = spark.read.parquet(f"{out_dir}/moves")
+        before = stored.filter(F.col("batch") < batch_id) if batch_id else None
+        moved = class_moves(spark.read.parquet(folder), before)
         prev = None
         for b in range(batch_id - 1, -1, -1):
             if _exists(spark, f"{out_dir}/counts/v={b}/_SUCCESS"):
@@ -112,7 +93,7 @@ def start_monitor(
             f"{out_dir}/summary/batch={batch_id}"
         )
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    writer = latest_classes(stream, qi_columns).writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -64,9 +65,10 @@ def test_monitor_restart_equals_uninterrupted_run(spark, odd):
     assert _monitor(spark, odd, 1) == _monitor(spark, odd, None)
 
 
-def test_monitor_equals_batch_summary(spark, sf001):
-    got = _monitor(spark, sf001, 2)
-    batch = generalize_demographics(spark.read.parquet(f"{sf001}/demographics.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monitor_equals_batch_summary(spark, data_root, folder):
+    got = _monitor(spark, f"{data_root}/{folder}", 2)
+    batch = generalize_demographics(spark.read.parquet(f"{data_root}/{folder}/demographics.parquet"))
     qi = ["AGE", "GENDER", "RACE_1", "EDUCATION", "MARITAL_STATUS", "EMPLOYMENT"]
     s = risk.privacy_summary(batch, qi).first()
     classes = risk.distinct_combinations(batch, qi).first()["classes"]
