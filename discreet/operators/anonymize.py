@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 from discreet.functions import text_of
 from discreet.operators.clean import q
-from discreet.session import cut_lineage
+from discreet.session import cut_lineage, job_dir
+from discreet.sources.tables import write_table
 
 STAR = "*"
 # Growth of the level table allowed between two re-aggregations of a lattice scan.
@@ -324,12 +325,14 @@ def star_generalize(df: DataFrame, qi: Sequence[str], levels: Mapping[str, int])
 def split_release(generalized: DataFrame, qi: Sequence[str], keep: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose generalized class is in ``keep`` and the rest.
 
-    ``keep`` has columns ``_k0, _k1, ...`` in QI order.  Constant columns
-    (QIs at ``*``) need no join key; the join is null-safe.
+    ``keep`` has columns ``_k0, _k1, ...`` in QI order; the join is null-safe.
+    The classes are stored first: Spark then knows their size, and sends them
+    to the rows instead of shuffling rows by class, where a few classes hold most.
     """
     pairs = [(c, f"_k{i}") for i, c in enumerate(qi)]
     if not pairs:
         return generalized, generalized.limit(0)
+    keep = write_table(keep, job_dir(keep.sparkSession, "kept-classes"))
     cond = _nullsafe_join_cond(generalized, keep, pairs)
     return generalized.join(keep, cond, "left_semi"), generalized.join(keep, cond, "left_anti")
 
@@ -337,13 +340,12 @@ def split_release(generalized: DataFrame, qi: Sequence[str], keep: DataFrame) ->
 def suppress_small_classes(df: DataFrame, qi: Sequence[str], k: int) -> DataFrame:
     """Remove the rows of classes smaller than ``k`` (NULL is a value).
 
-    The class sizes come from an aggregation (partial on the map side), and
-    rows are kept by a null-safe semi join to the classes of ``k`` or more.
+    The class sizes come from an aggregation (partial on the map side); see
+    :func:`split_release` for how rows meet the classes of ``k`` or more.
     """
     classes = df.groupBy([q(c) for c in qi]).agg(F.count("*").alias("_n")).filter(F.col("_n") >= k)
     keep = classes.select([F.col(q(c)).alias(f"_k{i}") for i, c in enumerate(qi)])
-    cond = _nullsafe_join_cond(df, keep, [(c, f"_k{i}") for i, c in enumerate(qi)])
-    return df.join(keep, cond, "left_semi")
+    return split_release(df, qi, keep)[0]
 
 
 # -- lattice scans -----------------------------------------------------------------

@@ -163,6 +163,7 @@ def anonymize_screening(
     sa: str | None = None,
     job: str = "screening_release",
     screening: DataFrame | None = None,
+    ident: Sequence[str] = RELEASE_IDENT,
     **hierarchy,
 ) -> Release:
     """Search, generalize, suppress and mask the screening table; write all parts.
@@ -172,7 +173,7 @@ def anonymize_screening(
     """
     s = lower_screening(spark, data_dir) if screening is None else screening
     out = job_dir(spark, job)
-    r = k_anonymize(s, RELEASE_IDENT, RELEASE_QI, con, sa, **hierarchy)
+    r = k_anonymize(s, ident, RELEASE_QI, con, sa, **hierarchy)
     release = write_table(r.release, f"{out}/release")
     suppressed = write_table(r.suppressed, f"{out}/suppressed")
     _levels_table(spark, RELEASE_QI, r.levels, r.raised).write.mode("overwrite").json(f"{out}/levels")
@@ -192,13 +193,14 @@ def screening_k_anonymize_release(spark: SparkSession, data_dir: str) -> DataFra
     return r.release
 
 
-def _multilevel_release(spark: SparkSession, data_dir: str) -> Release:
-    """The screening release with the supplied hierarchies for four raw demographic codes."""
-    s = lower_names(screening_table(spark, data_dir, codes=CODED_QI))
+def _multilevel_release(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> Release:
+    """The screening release, or some columns of it, with the supplied hierarchies for four raw demographic codes."""
     codes = {c.lower(): f"{c.lower()}_code" for c in CODED_QI}
+    s = lower_names(screening_table(spark, data_dir, columns and [*columns, *codes.values()], CODED_QI))
     s = s.select([F.col(codes.get(c, c)).alias(c) for c in s.columns if c not in codes.values()])
     return anonymize_screening(
         spark, data_dir, an.Constraint(K, MAX_SUPPRESSION_PCT), job="screening_multilevel", screening=s,
+        ident=[] if columns else RELEASE_IDENT,
         hierarchy=qi_hierarchy_load(spark, data_dir),
         tops={c: DEMOGRAPHIC_TOPS[c.upper()] if c in codes else 1 for c in RELEASE_QI},
         attributes={c.lower(): c for c in CODED_QI},
@@ -224,8 +226,8 @@ def suppressed_inference_attack(spark: SparkSession, data_dir: str) -> DataFrame
 def joint_release_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pair of three releases gives away about people who are in both."""
     releases = {
-        "screening_k_anonymize_release": (_k_release(spark, data_dir).release, RELEASE_QI),
-        "screening_multilevel_release": (_multilevel_release(spark, data_dir).release, RELEASE_QI),
+        "screening_k_anonymize_release": (_k_release(spark, data_dir, [KEY, *RELEASE_QI]).release, RELEASE_QI),
+        "screening_multilevel_release": (_multilevel_release(spark, data_dir, [KEY, *RELEASE_QI]).release, RELEASE_QI),
         "demographics_k_anonymize_release": (demographics_k_anonymize_release(spark, data_dir), DEMOGRAPHIC_QI),
     }
     pairs = [
@@ -256,8 +258,15 @@ def screening_delta_disclosure_release(spark: SparkSession, data_dir: str) -> Da
     return anonymize_screening(spark, data_dir, con, RELEASE_SA, "screening_delta_disclosure").release
 
 
-def _k_release(spark: SparkSession, data_dir: str) -> Release:
-    return anonymize_screening(spark, data_dir, an.Constraint(K, MAX_SUPPRESSION_PCT), job="screening_k_anonymize")
+def _k_release(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> Release:
+    """The k-anonymous release, or for a report only the ``columns`` it needs: the QIs and others but the identifier.
+
+    The classes, and so the released rows, depend on the QIs alone.
+    """
+    return anonymize_screening(
+        spark, data_dir, an.Constraint(K, MAX_SUPPRESSION_PCT), job="screening_k_anonymize",
+        screening=lower_screening(spark, data_dir, columns), ident=[] if columns else RELEASE_IDENT,
+    )
 
 
 def suppressed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,13 +276,13 @@ def suppressed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Achieved k, l and t (race) of the k-anonymous release and its suppression."""
-    r = _k_release(spark, data_dir)
+    r = _k_release(spark, data_dir, [*RELEASE_QI, RELEASE_SA])
     return an.release_audit(r.screening, r.release, RELEASE_QI, RELEASE_SA)
 
 
 def release_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marital-status counts in the screening table, the release and the suppressed rows."""
-    r = _k_release(spark, data_dir)
+    r = _k_release(spark, data_dir, RELEASE_QI)
     s = r.screening
     before = s.groupBy(F.col("marital_status").alias("value")).agg(F.count("*").alias("screening"))
     gone = r.suppressed.groupBy(F.col("marital_status").alias("_v")).agg(F.count("*").alias("suppressed"))
@@ -284,7 +293,7 @@ def release_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_information_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release QI: distinct values before and after, and the share set to ``*``."""
-    r = _k_release(spark, data_dir)
+    r = _k_release(spark, data_dir, RELEASE_QI)
     return an.information_loss(r.screening, r.release, RELEASE_QI)
 
 

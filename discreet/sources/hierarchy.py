@@ -73,7 +73,7 @@ def write_hierarchy(hierarchy: DataFrame, directory: str) -> None:
     """
     (
         hierarchy.select("attribute", "value", "label")
-        .repartition("attribute")
+        .repartition("attribute", "value")
         .write.mode("overwrite")
         .partitionBy("attribute")
         .option("header", False)
