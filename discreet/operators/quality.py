@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,31 @@ def quarantine(
     return flagged_all, clean
 
 
+def repair_ids(tables: Mapping[str, DataFrame], registered: DataFrame, key: str = KEY) -> DataFrame:
+    """Ids of some tables that aren't registered as they stand, and the registered ids they mean.
+
+    Two ids are alike if they differ only in case and in white space around
+    them.  Returns one row per table and id: ``source_table``, ``key``,
+    ``rows``, ``repaired_id`` (the one registered id that is alike, else NULL)
+    and ``outcome``: repaired, ambiguous (several are alike) or unknown.
+    """
+    alike = lambda c: F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    ids = registered.select(key).where(F.col(key).isNotNull()).distinct()
+    counted = reduce(
+        DataFrame.unionAll,
+        (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("rows")).select(F.lit(name).alias("source_table"), "*")
+         for name, df in tables.items()),
+    )
+    known = ids.groupBy(alike(key).alias("_alike")).agg(F.count("*").alias("_n"), F.min(key).alias("_id"))
+    outcome = F.when(F.col("_n") == 1, "repaired").when(F.col("_n") > 1, "ambiguous").otherwise("unknown")
+    return (
+        counted.join(ids, key, "left_anti")
+        .withColumn("_alike", alike(key))
+        .join(known, "_alike", "left")
+        .select("source_table", key, "rows", F.when(F.col("_n") == 1, F.col("_id")).alias("repaired_id"), outcome.alias("outcome"))
+    )
+
+
 def instrument_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many participants appear in how many of the tables.
 

@@ -22,8 +22,9 @@ ignores NULL sensitive values (so a class whose SA is all NULL has l = 0).
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,7 +171,11 @@ def disclosure_report(df: DataFrame, qi: Sequence[str], sas: Sequence[str], null
 
     All SAs are measured in one job over the unpivoted cell table.
     """
-    qi = _check(qi)
+    return _measures(df, _check(qi), sas, nulls).drop("classes")
+
+
+def _measures(df: DataFrame, qi: Sequence[str], sas: Sequence[str], nulls: str) -> DataFrame:
+    """The disclosure report with the number of ``classes`` that have a value of each SA."""
     cells = sa_cells(df, qi, sas, nulls)
     key = [qn(c) for c in qi]
     cls_w = Window.partitionBy(SA_NAME, *key)
@@ -225,10 +230,72 @@ def disclosure_report(df: DataFrame, qi: Sequence[str], sas: Sequence[str], null
         F.bool_and("cap_c").alias("beta_cap_ok"),
         F.max("delta_c").alias("delta"),
         F.bool_or(F.col("_m") < F.col("_dv")).alias("delta_gap"),
+        F.count("*").alias("classes"),
     )
     return out.withColumnRenamed(SA_NAME, "sa")
 
 
+def complete_case_report(df: DataFrame, qi: Sequence[str], sas: Sequence[str]) -> DataFrame:
+    """The disclosure report over the rows with every QI present, one row per SA.
+
+    ``rows_used`` and ``k`` count all these rows.  ``l`` is the fewest distinct
+    non-NULL values in a class, and 0 if some class has none.  The other
+    measures also leave out rows without a value of the SA; they are NULL for
+    an SA without any value, and ``k`` and ``l`` are NULL without any row.
+    """
+    qi = _check(qi)
+    found = _measures(df, qi, sas, "drop").drop("k").withColumnsRenamed({"classes": "_with", "l": "_l", "recursive_c": "_rc"})
+    whole = class_table(df, qi, "drop").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_used"), F.min("n").alias("k"), F.count("*").alias("_all")
+    )
+    l = F.when(F.coalesce("_with", F.lit(0)) < F.col("_all"), 0).otherwise(F.col("_l")).cast("long")
+    return (
+        whole.select(F.explode(F.array(*map(F.lit, sas))).alias("sa"), "*")
+        .join(found, "sa", "left")
+        .withColumn("l", l)
+        .select(
+            "sa", "rows_used", "k", "l", "t", "alpha", "entropy_l", F.when(F.col("l") >= 2, F.col("_rc")).alias("recursive_c"),
+            "basic_beta", "enhanced_beta", "beta_cap_ok", "delta", "delta_gap",
+        )
+    )
+
+
+def substudy_risk(population: DataFrame, key: str, qi: Sequence[str], studies: Mapping[str, DataFrame]) -> DataFrame:
+    """How exposed the members of each study are within the study and within the population.
+
+    ``population`` has one row per ``key``; the distinct non-NULL keys of a
+    study's table are its members.  A member shares their QI values (NULL is a
+    value) with ``s`` members of the study and ``p`` people of the population.
+    Returns per study its ``participants`` in the population, those
+    ``unmatched`` there, how many have s = 1 (``sample_uniques``) and p = 1
+    (``population_uniques``), and the means of 1/s and 1/p (``sample_risk``,
+    ``population_risk``; NULL without participants).
+
+    People meet the studies in one join by key; everything else is counted on
+    the classes.
+    """
+    qi, names = _check(qi), list(studies)
+    ids = [df.select(F.col(qn(key)).alias("_id"), *(F.lit(n == name).alias(f"_in{i}") for i, n in enumerate(names))) for name, df in studies.items()]
+    members = functools.reduce(DataFrame.unionAll, ids).where("_id is not null")
+    members = members.groupBy("_id").agg(*(F.bool_or(f"_in{i}").alias(f"_in{i}") for i in range(len(names))))
+    people = population.select(F.col(qn(key)).alias("_id"), *map(qn, qi), F.lit(True).alias("_known"))
+    classes = people.join(members, "_id", "full").groupBy("_known", *map(qn, qi)).agg(
+        F.count("*").alias("p"), F.array(*(F.struct(F.lit(n).alias("substudy"), F.count_if(f"_in{i}").alias("s")) for i, n in enumerate(names))).alias("_x")
+    )
+    known, s, p = F.col("_known").isNotNull(), F.col("s"), F.col("p")
+    sums = classes.select("_known", "p", F.inline("_x")).groupBy("substudy").agg(
+        F.coalesce(F.sum(F.when(known, s)), F.lit(0)).alias("participants"),
+        F.coalesce(F.sum(F.when(~known, s)), F.lit(0)).alias("unmatched"),
+        F.count_if(known & (s == 1)).alias("sample_uniques"),
+        F.count_if(known & (s == 1) & (p == 1)).alias("population_uniques"),
+        F.count_if(known & (s > 0)).alias("_classes"),
+        F.sum(F.when(known, s / p)).alias("_risk"),
+    )
+    return sums.withColumns(
+        {"sample_risk": F.try_divide("_classes", "participants"), "population_risk": F.try_divide("_risk", "participants")}
+    ).drop("_classes", "_risk")
+
+
 def _grouping_stats(classes: DataFrame, qi: Sequence[str], sets: list[list[str]], nulls: str) -> DataFrame:
     """Per grouping set of the class table: ``gid``, ``classes`` and ``uniques``.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from discreet.operators import risk
 from discreet.operators.dedup import KEY
+from discreet.plans.instruments import generalize_demographics
 from discreet.plans.screening import SCREENING_QI, SCREENING_SA, SCREENING_SOURCES, build_screening_table
 from discreet.session import job_dir
 from discreet.sources.tables import read_table, write_table
@@ -134,6 +135,20 @@ def screening_all_sa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.disclosure_report(s, SCREENING_QI, sas)
 
 
+def sa_report_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disclosure measures of every sensitive column over rows with every QI present."""
+    s = screening_table(spark, data_dir)
+    return risk.complete_case_report(s, SCREENING_QI, [c for c in s.columns if c != KEY and c not in SCREENING_QI])
+
+
+def substudy_release_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How exposed those who answered each clinic questionnaire are if their demographics are released."""
+    population = generalize_demographics(read_table(spark, data_dir, "demographics"))
+    studies = {name: read_table(spark, data_dir, name) for name in ("bai", "bdi", "ace")}
+    qi = [c for c in SCREENING_QI if c in population.columns]
+    return risk.substudy_risk(population, KEY, qi, studies)
+
+
 def participant_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class size and risk of every participant, and the answer that most gives them away."""
     return risk.row_risk(screening_table(spark, data_dir, [KEY, *SCREENING_QI]), KEY, SCREENING_QI)

@@ -124,6 +124,22 @@ def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(bad, f"{out}/quarantine")
 
 
+def participant_id_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unregistered participant ids of the nine questionnaires, with what each was repaired to.
+
+    Every questionnaire is written to ``repaired/<questionnaire>`` with the
+    repaired ids and all else unchanged.
+    """
+    out = out_dir or job_dir(spark, "participant_id_repair")
+    tables = {n: read_table(spark, data_dir, n) for n in QUESTIONNAIRES}
+    found = write_table(quality.repair_ids(tables, read_table(spark, data_dir, "participants")), f"{out}/ids")
+    for name, df in tables.items():
+        ids = found.where((F.col("source_table") == name) & (F.col("outcome") == "repaired")).select(dedup.KEY, "repaired_id")
+        fixed = df.join(ids, dedup.KEY, "left").withColumn(dedup.KEY, F.coalesce("repaired_id", dedup.KEY))
+        fixed.select(df.columns).write.parquet(f"{out}/repaired/{name}")
+    return found
+
+
 def duplicate_submission_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact repeats, NULL ids and resubmitters per questionnaire."""
     return dedup.duplicate_report({n: read_table(spark, data_dir, n) for n in QUESTIONNAIRES})
