@@ -275,6 +275,10 @@ def state_passes(stats: Mapping, con: Constraint) -> bool:
     return ok
 
 
+class NoGeneralization(RuntimeError):
+    """No state of the hierarchies satisfies the constraint."""
+
+
 @dataclass
 class SearchResult:
     levels: dict[str, int]
@@ -292,7 +296,7 @@ def greedy_search(lt: LevelTable, con: Constraint) -> SearchResult:
             return SearchResult(levels, raised, stats)
         candidates = [c for c in lt.qi if levels[c] < lt.top(c)]
         if not candidates:
-            raise RuntimeError(
+            raise NoGeneralization(
                 f"no generalization of {lt.qi} reaches k={con.k} within "
                 f"{con.max_suppression_pct}% suppression"
             )
@@ -471,6 +475,22 @@ def release_audit(original: DataFrame, released: DataFrame, qi: Sequence[str], s
     )
 
 
+def release_utility(original: DataFrame, released: DataFrame, qi: Sequence[str], k: int) -> DataFrame:
+    """One row: how hard a release's rows are to tell apart, and how far its classes exceed ``k``.
+
+    ``discernibility`` charges every released row the size of its class, and
+    every suppressed row the size of the original table.  ``avg_class_size``
+    is the mean class size in multiples of ``k``.
+    """
+    n = original.agg(F.count("*")).scalar()
+    classes = released.groupBy([q(c) for c in qi]).agg(F.count("*").alias("_n"))
+    rows = F.coalesce(F.sum("_n"), F.lit(0))
+    return classes.agg(
+        (F.coalesce(F.sum(F.col("_n") * F.col("_n")), F.lit(0)) + (n - rows) * n).alias("discernibility"),
+        F.try_divide(rows, k * F.count("*")).alias("avg_class_size"),
+    )
+
+
 def information_loss(original: DataFrame, released: DataFrame, qi: Sequence[str]) -> DataFrame:
     """Per QI: distinct values before and after (NULL counted) and the share
     of released cells set to ``*``."""

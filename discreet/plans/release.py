@@ -297,6 +297,41 @@ def release_information_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.information_loss(r.screening, r.release, RELEASE_QI)
 
 
+def release_utility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each release generalizes its QIs, and what detail its classes keep.
+
+    One row per release and QI; a release that its constraint rules out has none.
+    """
+    s = lower_screening(spark, data_dir, [*RELEASE_QI, RELEASE_SA])
+    budget = {"k": K, "max_suppression_pct": MAX_SUPPRESSION_PCT}
+
+    def star(sa: str | None = None, **limits) -> Release:
+        return anonymize_screening(spark, data_dir, an.Constraint(**budget, **limits), sa, screening=s, ident=[])
+
+    single = dict.fromkeys(RELEASE_QI, 1)
+    coded = {c.lower(): DEMOGRAPHIC_TOPS[c] for c in CODED_QI}
+    releases = {
+        "screening_k_anonymize_release": (star, single),
+        "screening_l_diversify_release": (lambda: star(RELEASE_SA, l=L_DIVERSITY), single),
+        "screening_t_closeness_release": (lambda: star(RELEASE_SA, t=T_CLOSENESS), single),
+        "screening_delta_disclosure_release": (lambda: star(RELEASE_SA, delta=DELTA), single),
+        "screening_multilevel_release": (lambda: _multilevel_release(spark, data_dir, RELEASE_QI), single | coded),
+        "demographics_k_anonymize_release": (lambda: _demographics_release(spark, data_dir), DEMOGRAPHIC_TOPS),
+    }
+    reports = []
+    for name, (make, tops) in releases.items():
+        try:
+            r = make()
+        except an.NoGeneralization:
+            continue
+        heights = [F.struct(F.lit(c.lower()).alias("qi"), F.lit(r.levels[c]).alias("height"), F.lit(top).alias("top_level")) for c, top in tops.items()]
+        utility = an.release_utility(r.screening, r.release, list(tops), K)
+        reports.append(utility.select(F.lit(name).alias("release"), F.inline(F.array(*heights)), "discernibility", "avg_class_size"))
+    if not reports:
+        raise an.NoGeneralization("no release satisfies its constraint")
+    return reduce(DataFrame.unionAll, reports)
+
+
 def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten release rows in participant order."""
     return preview(_k_release(spark, data_dir).release, 10, ["participant_id"])
@@ -304,14 +339,18 @@ def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographics_k_anonymize_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-anonymous demographics generalized with the supplied multi-level hierarchy."""
+    return _demographics_release(spark, data_dir).release
+
+
+def _demographics_release(spark: SparkSession, data_dir: str) -> Release:
     out = job_dir(spark, "demographics_k_anonymize")
     demo = write_table(latest_demographics(spark, data_dir), f"{out}/latest")
     h = qi_hierarchy_load(spark, data_dir)
     r = k_anonymize(demo, [], DEMOGRAPHIC_QI, an.Constraint(K, MAX_SUPPRESSION_PCT), hierarchy=h, tops=DEMOGRAPHIC_TOPS)
     release = write_table(r.release, f"{out}/release")
-    write_table(r.suppressed, f"{out}/suppressed")
+    suppressed = write_table(r.suppressed, f"{out}/suppressed")
     _levels_table(spark, DEMOGRAPHIC_QI, r.levels, r.raised).write.mode("overwrite").json(f"{out}/levels")
-    return release
+    return Release(release, suppressed, r.levels, r.raised, out, demo)
 
 
 def release_levels_json(r: Release) -> str:

@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from discreet.operators import anonymize as an
+from discreet.plans import release
 from discreet.operators.anonymize import Constraint
 from discreet.plans.assess import k_anonymize, l_diversify
 
@@ -50,3 +52,19 @@ def test_search_through_levels(spark, k, pct, l):
     assert list(got.levels.values()) == levels
     assert {tuple(r) for r in got.release.collect()} == released
     assert {tuple(r) for r in got.suppressed.collect()} == suppressed
+
+
+def test_utility_of_a_release(spark):
+    table = lambda *sizes: spark.createDataFrame([(c, None) for c, n in enumerate(sizes) for _ in range(n)], "a int, b string")
+    got = an.release_utility(table(4, 2, 1), table(4, 2), ["a", "b"], 2).first()
+    assert tuple(got) == (16 + 4 + 1 * 7, 6 / (2 * 2))
+    assert tuple(an.release_utility(table(3), table(), ["a", "b"], 2).first()) == (9, None)
+
+
+def test_utility_report_keeps_its_laws(spark, sf001):
+    rows = release.release_utility_report(spark, sf001).collect()
+    assert len(rows) == len({(r["release"], r["qi"]) for r in rows}) and len(rows) % 6 == 0
+    assert all(0 <= r["height"] <= r["top_level"] and r["avg_class_size"] >= 1 for r in rows)
+    audit = release.release_information_loss(spark, sf001).collect()
+    raised = {r["qi"] for r in rows if r["release"] == "screening_k_anonymize_release" and r["height"]}
+    assert raised == {r["qi"] for r in audit if r["star_pct"] == 100}
