@@ -7,6 +7,8 @@ needs a secret seed, or the noise can be recomputed and subtracted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from discreet.operators.clean import null_sentinels
 from discreet.operators.dedup import KEY, latest_per_key
 from discreet.operators.linkage import linkage_risk
 from discreet.operators.profile import KIND_THRESHOLD
+from discreet.operators.redact import redact_rare_words
 from discreet.plans.instruments import HEALTH_RATING_COLUMNS
 from discreet.session import job_dir
 from discreet.sources.tables import read_table, write_table
@@ -120,3 +123,13 @@ def masking_recipe_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "masking_recipe")
     recipe.log(spark).write.mode("overwrite").json(f"{out}/steps")
     return write_table(recipe.apply(), f"{out}/masked")
+
+
+def free_text_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every free-text answer without the words that fewer than 15 participants used."""
+    questions = {"nimh_rv_clinhx_02": "health_history", "LANGUAGE": "demographics", "OTHER_LANGUAGE": "demographics"}
+    answers = [
+        read_table(spark, data_dir, table).select(KEY, F.lit(c).alias("question"), F.col(c).alias("text")).where("text != '-999'")
+        for c, table in questions.items()
+    ]
+    return redact_rare_words(reduce(DataFrame.unionAll, answers), 15)

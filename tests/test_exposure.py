@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from discreet.operators import quality, risk
+from discreet.operators.redact import redact_rare_words
 
 
 def test_report_without_incomplete_rows(spark):
@@ -33,3 +34,15 @@ def test_ids_are_repaired_only_if_one_person_is_meant(spark):
         ("t", " sub-a ", 2, "sub-A", "repaired"), ("t", "sub-b", 1, None, "ambiguous"),
         ("t", "\tsub-C", 1, "sub-C", "repaired"), ("t", "sub-D", 1, None, "unknown"),
     }
+
+
+def test_rare_words_are_blanked(spark):
+    rows = [
+        ("a", "q", "Likes TEA, tea\tand Zoë"), ("b", "q", "likes tea"), ("b", "q", "zoë"), ("b", "r", "likes"),
+        (None, "q", "and  likes x1!"), ("c", "q", ""), ("c", "q", " -- "), ("c", "q", " -- "),
+    ]
+    got = redact_rare_words(spark.createDataFrame(rows, "participant_id string, question string, text string"), 2)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("a", "q", "Likes TEA, tea\t* Zoë", 1), ("b", "q", "likes tea", 0), ("b", "q", "zoë", 0), ("b", "r", "*", 1),
+        (None, "q", "*  likes *!", 2), ("c", "q", "", 0), ("c", "q", " -- ", 0), ("c", "q", " -- ", 0),
+    ], key=str)
