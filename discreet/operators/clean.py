@@ -181,12 +181,12 @@ def drop_sparse_columns(df: DataFrame, max_pct: float = 70.0, keep: Sequence[str
 
 
 def stringify(df: DataFrame, columns: Sequence[str], null_token: str | None = None) -> DataFrame:
-    """Cast columns to text; with ``null_token``, missing becomes that text."""
+    """Cast columns to text; with ``null_token``, missing (NULL or NaN) becomes that text."""
     cols = set(columns)
     out = []
     for c in df.columns:
         if c in cols:
-            x = F.col(q(c)).cast("string")
+            x = F.when(~missing_cell(c, df.schema[c].dataType, None), F.col(q(c)).cast("string"))
             if null_token is not None:
                 x = F.coalesce(x, F.lit(null_token))
             out.append(x.alias(c))

@@ -17,7 +17,7 @@ from discreet.functions import text_of
 from discreet.operators import anonymize as an
 from discreet.operators import risk
 from discreet.operators.clean import normalize_headers, q
-from discreet.operators.profile import classify_columns
+from discreet.operators.profile import classify_columns, sort_results
 from discreet.sources.delimited import scan_delimited
 from discreet.sources.hierarchy import hierarchy_depth
 
@@ -125,7 +125,7 @@ def assess_file(
     return {
         "profile": classify_columns(df).orderBy(F.desc("cardinality"), "column_name"),
         "summary": risk.privacy_summary(df, qi, sa, nulls),
-        "ranking": risk.leave_one_out(df, qi, nulls).orderBy(F.desc("normalized"), "removed"),
+        "ranking": sort_results(risk.leave_one_out(df, qi, nulls), ["normalized"], True, ["removed"]),
     }
 
 

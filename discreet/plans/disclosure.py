@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from discreet.operators import risk
 from discreet.operators.dedup import KEY
+from discreet.operators.profile import sort_results
 from discreet.plans.instruments import generalize_demographics
 from discreet.plans.screening import SCREENING_QI, SCREENING_SA, SCREENING_SOURCES, build_screening_table
 from discreet.session import job_dir
@@ -163,7 +163,7 @@ def leave_one_out_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_one_out_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniques lost per QI left out, normalized by the QI's cardinality."""
     loo = risk.leave_one_out(_risk_table(spark, data_dir), SCREENING_QI)
-    return loo.select("removed", "uniques", "difference", "normalized").orderBy(F.desc("normalized"), "removed")
+    return sort_results(loo.select("removed", "uniques", "difference", "normalized"), ["normalized"], True, ["removed"])
 
 
 def qi_subset_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
