@@ -101,16 +101,17 @@ def masking_disclosure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage_risk(masked, "rating", "method", UNMASKED, KIND_THRESHOLD)
 
 
-def masking_recipe_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def masking_recipe_apply(spark: SparkSession, data_dir: str, seed: str = DEMO_SEED) -> DataFrame:
     """A full recipe over ratings joined to demographics, written as a masked copy.
 
     Continuous ratings are rounded and noised, categorical demographic codes
-    merged, and one rounding undone by a revert.
+    merged, and one rounding undone by a revert.  Give a secret ``seed`` for a
+    copy that leaves the house: whoever knows it can subtract the noise.
     """
     ratings = latest_ratings(spark, data_dir)
     demo = latest_per_key(read_table(spark, data_dir, "demographics")).select(KEY, "EDUCATION", "EMPLOYMENT")
     base = ratings.join(demo, KEY, "full")
-    recipe = mask.MaskingRecipe(base, key=KEY, seed=DEMO_SEED)
+    recipe = mask.MaskingRecipe(base, key=KEY, seed=seed)
     (
         recipe.round("OVERALL_HEALTH", 1)
         .laplace("MENTAL_HEALTH")
