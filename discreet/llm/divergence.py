@@ -3,7 +3,8 @@
 Only terms that stand in enough documents of a language are compared.  They
 are found by refining byte prefixes: each level counts the documents behind
 longer prefixes, and words below a prefix that too few documents have are not
-looked at again, so the many rare words are never gathered.
+looked at again.  The first prefixes hold most words whole; rare long words and
+runs of text without spaces are never gathered.
 
 Each source then gets a smoothed share for every kept term, and two sources
 differ by the sum over terms of ``(p - q) ** 2 / (p + q)``.  All arithmetic is
@@ -28,23 +29,28 @@ from discreet.sources.tables import write_table
 #: Bytes of terms: letters and everything beyond ASCII.
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
+#: Masks that keep the first 0 .. 8 bytes of eight.
+_FIRST = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 #: Bits of the filter that tells tasks which prefixes go on; 2 MB, whatever the corpus.
 _BITS = 1 << 24
 _PAGE = 4096  # bytes of each bitmap that Spark builds
 
 
-def _salts(rows: pa.RecordBatch) -> np.ndarray:
-    """A number for each row's language."""
-    data, at = k.text_bytes(rows.column("lang"))
-    return k.mix(k.ranges(k.prefix(k.codes(data)), at[:-1], at[1:]) + np.uint64(1))
+def _numbers(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, taken eight bytes at a time."""
+    eights = np.ndarray(len(data), "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,))
+    out, rest = k.mix(size.astype(np.uint64) + np.uint64(1)), np.flatnonzero(size)
+    for done in range(0, int(size.max(initial=0)), 8):
+        rest = rest[size[rest] > done]
+        out[rest] = k.mix(out[rest] ^ (eights[start[rest] + done] & _FIRST[np.minimum(size[rest] - done, 8)]))
+    return out
 
 
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal keys together, and where each group starts in it."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    return order, np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(keys)])
+def _column_numbers(column: pa.Array) -> np.ndarray:
+    """A hash of each text of a column."""
+    data, at = k.text_bytes(column)
+    return _numbers(data, at[:-1], np.diff(at))
 
 
 def count_prefixes(
@@ -56,38 +62,39 @@ def count_prefixes(
     ``alive``.  Counts are within a block of texts, per language for prefixes,
     and per language and source for whole terms.
     """
-    for rows, data, at in k.blocks(batches, "text", 1 << 21, 1 << 14):
+    for rows, data, at in k.blocks(batches, "text", 1 << 23, 1 << 14):
         start, end, doc = k.runs(_LETTER[data], at)
-        longer = end - start > low
-        start, end, doc = start[longer], end[longer], doc[longer]
-        sums, salts = k.prefix(k.codes(data, fold=True)), _salts(rows)
+        data, size, langs = k.FOLD[data], end - start, _column_numbers(rows.column("lang"))
+        if low:
+            longer = size > low
+            start, size, doc = start[longer], size[longer], doc[longer]
         if alive is not None:
-            at_bit = (k.ranges(sums, start, start + low) ^ salts[doc]) % np.uint64(_BITS)
+            at_bit = (_numbers(data, start, np.full(len(start), low)) ^ langs[doc]) % np.uint64(_BITS)
             goes_on = (alive[at_bit >> np.uint64(3)] >> (at_bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            start, end, doc = start[goes_on], end[goes_on], doc[goes_on]
-        whole = end - start <= high
-        end = np.minimum(end, start + high)
-        term = k.ranges(sums, start, end) ^ whole.astype(np.uint64)
-        # First the distinct terms of each document, then their documents in each source.
-        order, heads = _groups(k.mix(term ^ k.mix(doc.astype(np.uint64) + np.uint64(1))))
-        n, one = np.diff(np.r_[heads, len(order)]), order[heads]
-        source = k.text_bytes(rows.column("source"))
-        site = k.mix(k.ranges(k.prefix(k.codes(source[0])), source[1][:-1], source[1][1:]) ^ salts)
-        order, heads = _groups(k.mix(term[one] ^ np.where(whole[one], site[doc[one]], salts[doc[one]])))
-        docs, first = np.diff(np.r_[heads, len(order)]), one[order[heads]]
-        n = np.add.reduceat(n[order], heads) if len(heads) else n
-        sizes = end[first] - start[first]
-        ends = np.r_[0, np.cumsum(sizes)]
-        places = np.arange(ends[-1]) + np.repeat(start[first] - ends[:-1], sizes)
+            start, size, doc = start[goes_on], size[goes_on], doc[goes_on]
+        whole = size <= high
+        size = np.minimum(size, high)
+        sites = k.mix(_column_numbers(rows.column("source")) ^ langs)
+        keys = _numbers(data, start, size) ^ whole.astype(np.uint64) ^ np.where(whole, sites[doc], langs[doc])
+        coded = pa.array(keys).dictionary_encode()
+        term, kinds = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+        n = np.bincount(term, minlength=kinds)
+        one = np.zeros(kinds, np.int64)  # a place where each term stands
+        one[term] = np.arange(len(term))
+        in_doc = np.sort(term << 32 | doc)
+        docs = np.bincount(in_doc[np.r_[True, in_doc[1:] != in_doc[:-1]][: len(in_doc)]] >> 32, minlength=kinds)
+        start, size, doc, whole = start[one], size[one], doc[one], whole[one]
+        ends = np.r_[0, np.cumsum(size)]
+        places = np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)
         terms = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(k.FOLD[data[places]])]
+            pa.large_binary(), kinds, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[places])]
         )
-        of = pa.array(doc[first])
-        sources = pc.if_else(pa.array(whole[first]), rows.column("source").take(of), pa.scalar(None, pa.string()))
+        of = pa.array(doc)
+        sources = pc.if_else(pa.array(whole), rows.column("source").take(of), pa.scalar(None, pa.string()))
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column("lang").take(of), sources, terms.cast(pa.binary()),
-                pa.array(whole[first]), pa.array(docs.astype(np.int64)), pa.array(n.astype(np.int64)),
+                pa.array(whole), pa.array(docs.astype(np.int64)), pa.array(n.astype(np.int64)),
             ],
             ["lang", "source", "term", "whole", "docs", "n"],
         )
@@ -96,8 +103,7 @@ def count_prefixes(
 def _bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The filter's bit of each prefix."""
     for rows in batches:
-        data, at = k.text_bytes(rows.column("term"))
-        bits = (k.ranges(k.prefix(k.codes(data)), at[:-1], at[1:]) ^ _salts(rows)) % np.uint64(_BITS)
+        bits = (_column_numbers(rows.column("term")) ^ _column_numbers(rows.column("lang"))) % np.uint64(_BITS)
         yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int64))], ["bit"])
 
 
@@ -118,19 +124,25 @@ def prefix_filter(prefixes: DataFrame) -> np.ndarray | None:
     return alive
 
 
-def frequent_terms(docs: DataFrame, min_docs: int, first: int = 4) -> DataFrame:
+def frequent_terms(docs: DataFrame, min_docs: int, first: int = 12) -> DataFrame:
     """Terms that stand in at least ``min_docs`` documents of a language.
 
     ``docs`` has ``lang``, ``source`` and ``text``.  Returns ``lang``, ``term``
     and ``counts``, the occurrences in each source that has any.  Prefixes
-    have ``first`` bytes at first and double with every level, so the number
+    have ``first`` bytes at first and grow fourfold with every level, so the number
     of levels grows with the logarithm of the longest frequent term.
+
+    Most words are counted at the first level.  Texts of one source share many
+    of them, so there they are brought together and their counts added up
+    before terms are shuffled.  Their places in the table spread the texts of
+    a large source over many tasks.
     """
+    together = docs.withColumn("place", F.monotonically_increasing_id()).repartitionByRange("lang", "source", "place")
     schema = "lang string, source string, term binary, whole boolean, docs long, n long"
     levels, low, high, alive = [], 0, first, None
     while True:
         found = (
-            docs.mapInArrow(partial(count_prefixes, low=low, high=high, alive=alive), schema)
+            (docs if low else together).mapInArrow(partial(count_prefixes, low=low, high=high, alive=alive), schema)
             .repartition("lang", "term", "whole")  # serves both aggregations; blocks are added up already
             .groupBy("lang", "term", "whole", "source")
             .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
@@ -143,7 +155,7 @@ def frequent_terms(docs: DataFrame, min_docs: int, first: int = 4) -> DataFrame:
         alive = prefix_filter(found.where("not whole"))
         if alive is None:
             return reduce(DataFrame.unionAll, levels)
-        low, high = high, 2 * high
+        low, high = high, 4 * high
 
 
 def shares(n: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from discreet.llm import divergence
 
 WORD = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -50,3 +52,12 @@ def test_sources_differ_by_exact_sums(spark):
     got = Counter(tuple(r) for r in divergence.compare_sources(table.repartition(4), min_docs=10, top=5).collect())
     assert got == expected(docs, 10, 5)
     assert divergence.compare_sources(table.limit(0)).count() == 0
+
+
+def test_words_that_a_source_repeats_are_added_up_before_the_shuffle():
+    said = ["lorem ipsum dolor " * 20, "dolor sit"] * 8000  # made up for this test; about 3 MB
+    batch = pa.RecordBatch.from_pydict({"lang": ["la"] * 16000, "source": ["s"] * 16000, "text": said})
+    found = [row for rows in divergence.count_prefixes([batch], 0, 12, None) for row in rows.to_pylist()]
+    assert sorted((r["term"], r["docs"], r["n"]) for r in found) == [
+        (b"dolor", 16000, 168000), (b"ipsum", 8000, 160000), (b"lorem", 8000, 160000), (b"sit", 8000, 8000),
+    ]
