@@ -115,14 +115,8 @@ def privacy_summary(df: DataFrame, qi: Sequence[str], sa: str | None = None, nul
     )
 
 
-def sa_cells(df: DataFrame, qi: Sequence[str], sas: Sequence[str], nulls: str = "keep") -> DataFrame:
-    """The cell table for several SAs at once: ``(qi..., _sa, _sv, c)``.
-
-    The SAs are unpivoted to ``(_sa, _sv)`` with values as text, and one
-    aggregation counts every (class, SA, value).  The unpivot is expanded on
-    the map side and reduced by the partial aggregation before the shuffle.
-    """
-    qi = _check(qi)
+def _sa_rows(df: DataFrame, qi: Sequence[str], sas: Sequence[str], nulls: str) -> DataFrame:
+    """One row per row and SA, ``(qi..., _sa, _sv)``, with values as text."""
     if nulls == "drop":
         df = _drop_null_qi(df, qi)
     if len(sas) == 1:
@@ -142,7 +136,18 @@ def sa_cells(df: DataFrame, qi: Sequence[str], sas: Sequence[str], nulls: str =
         )
     if nulls == "drop":
         long = long.filter(F.col(SA_VALUE).isNotNull())
-    return long.groupBy([qn(c) for c in qi] + [SA_NAME, SA_VALUE]).agg(F.count("*").alias("c"))
+    return long
+
+
+def sa_cells(df: DataFrame, qi: Sequence[str], sas: Sequence[str], nulls: str = "keep") -> DataFrame:
+    """The cell table for several SAs at once: ``(qi..., _sa, _sv, c)``.
+
+    The SAs are unpivoted to ``(_sa, _sv)`` with values as text, and one
+    aggregation counts every (class, SA, value).  The unpivot is expanded on
+    the map side and reduced by the partial aggregation before the shuffle.
+    """
+    qi = _check(qi)
+    return _sa_rows(df, qi, sas, nulls).groupBy([qn(c) for c in qi] + [SA_NAME, SA_VALUE]).agg(F.count("*").alias("c"))
 
 
 REPORT_COLUMNS = (
@@ -175,62 +180,69 @@ def disclosure_report(df: DataFrame, qi: Sequence[str], sas: Sequence[str], null
 
 
 def _measures(df: DataFrame, qi: Sequence[str], sas: Sequence[str], nulls: str) -> DataFrame:
-    """The disclosure report with the number of ``classes`` that have a value of each SA."""
+    """The disclosure report with the number of ``classes`` that have a value of each SA.
+
+    The cells of a class are brought together once, and every measure of the
+    class is computed there.  Only maxima and minima per SA and rank leave it.
+    """
     cells = sa_cells(df, qi, sas, nulls)
-    key = [qn(c) for c in qi]
-    cls_w = Window.partitionBy(SA_NAME, *key)
+    by_count = Window.partitionBy(SA_NAME, *map(qn, qi)).orderBy(F.desc("c"), F.asc_nulls_first(SA_VALUE))
+    cls_w = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = cells.select(
         "*",
         F.sum("c").over(cls_w).alias("_n"),
         F.count("*").over(cls_w).alias("_m"),
-        F.row_number().over(cls_w.orderBy(F.desc("c"), F.asc_nulls_first(SA_VALUE))).alias("rank"),
+        F.max("c").over(cls_w).alias("_r1"),
+        F.row_number().over(by_count).alias("_rank"),
+        F.sum("c").over(by_count.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_top"),
     )
-    values = cells.groupBy(SA_NAME, SA_VALUE).agg(F.sum("c").alias("sv"))
+    # Counted from the rows, not the cells: so their size is known before the
+    # classes are together, and Spark can broadcast them if they are small.
+    values = _sa_rows(df, qi, sas, nulls).groupBy(SA_NAME, SA_VALUE).agg(F.count("*").alias("sv"))
     per_sa = values.groupBy(SA_NAME).agg(F.sum("sv").alias("_tot"), F.count("*").alias("_dv"))
-    l_tab = ranked.groupBy(SA_NAME).agg(F.min("_m").alias("_l"))
-    # Value totals: one row per (SA, value); AQE broadcasts them when small.
     vals = values.select(F.col(SA_NAME).alias("_vsa"), F.col(SA_VALUE).alias("_vsv"), "sv")
     cond = (F.col(SA_NAME) == F.col("_vsa")) & F.col(SA_VALUE).eqNullSafe(F.col("_vsv"))
     # Per-SA scalars: one row per sensitive attribute, bounded by the column count.
-    enriched = (
-        ranked.join(vals, cond, "inner")
-        .drop("_vsa", "_vsv")
-        .join(F.broadcast(per_sa.join(l_tab, SA_NAME)), SA_NAME)
-    )
+    enriched = ranked.join(vals, cond, "inner").drop("_vsa", "_vsv").join(F.broadcast(per_sa), SA_NAME)
     qv = F.col("c") / F.col("_n")
     pv = F.col("sv") / F.col("_tot")
     gain = (qv - pv) / pv
     cap = -F.log(pv)
-    per_class = enriched.groupBy(SA_NAME, *key).agg(
-        F.first("_n").alias("_n"),
-        F.first("_m").alias("_m"),
-        F.first("_l").alias("_l"),
-        F.first("_dv").alias("_dv"),
-        F.max(qv).alias("alpha_c"),
-        F.sum(-qv * F.log(qv)).alias("h_c"),
-        F.sum(F.greatest(qv - pv, F.lit(0.0))).alias("t_c"),
-        F.max(gain).alias("beta_c"),
-        F.max(F.least(gain, cap)).alias("enh_c"),
-        F.bool_and(gain <= cap).alias("cap_c"),
-        F.max(F.abs(F.log(qv / pv))).alias("delta_c"),
-        F.max("c").alias("r1"),
-        F.sum(F.when(F.col("rank") < F.col("_l"), F.col("c")).otherwise(0)).alias("top"),
-    )
-    tail = F.col("_n") - F.col("top")
-    rc = F.when(F.col("_l") >= 2, F.floor(F.col("r1") / tail) + 1)
-    out = per_class.groupBy(SA_NAME).agg(
-        F.min("_n").cast("long").alias("k"),
-        F.min("_m").cast("long").alias("l"),
-        F.max("t_c").alias("t"),
-        F.max("alpha_c").alias("alpha"),
-        F.exp(F.min("h_c")).alias("entropy_l"),
-        F.max(rc).cast("long").alias("recursive_c"),
-        F.max("beta_c").alias("basic_beta"),
-        F.max("enh_c").alias("enhanced_beta"),
-        F.bool_and("cap_c").alias("beta_cap_ok"),
-        F.max("delta_c").alias("delta"),
-        F.bool_or(F.col("_m") < F.col("_dv")).alias("delta_gap"),
+    # r1 against the count of this value and all rarer ones.
+    rc = F.floor(F.col("_r1") / (F.col("_n") - F.col("_top") + F.col("c"))) + 1
+    by_rank = enriched.select(
+        "*",
+        F.sum(-qv * F.log(qv)).over(cls_w).alias("h_c"),
+        F.sum(F.greatest(qv - pv, F.lit(0.0))).over(cls_w).alias("t_c"),
+    ).groupBy(SA_NAME, "_rank").agg(
         F.count("*").alias("classes"),
+        F.min("_n").alias("k"),
+        F.min("_m").alias("l"),
+        F.max("t_c").alias("t"),
+        F.max(qv).alias("alpha"),
+        F.min("h_c").alias("h"),
+        F.max(rc).alias("rc"),
+        F.max(gain).alias("beta"),
+        F.max(F.least(gain, cap)).alias("enh"),
+        F.bool_and(gain <= cap).alias("cap_ok"),
+        F.max(F.abs(F.log(qv / pv))).alias("delta"),
+        F.bool_or(F.col("_m") < F.col("_dv")).alias("gap"),
+    )
+    # Every class has a value of rank l, and some class has none of rank l + 1.
+    at_l = F.max_by("rc", F.struct("classes", "_rank"))
+    out = by_rank.groupBy(SA_NAME).agg(
+        F.min("k").cast("long").alias("k"),
+        F.min("l").cast("long").alias("l"),
+        F.max("t").alias("t"),
+        F.max("alpha").alias("alpha"),
+        F.exp(F.min("h")).alias("entropy_l"),
+        F.when(F.min("l") >= 2, at_l).cast("long").alias("recursive_c"),
+        F.max("beta").alias("basic_beta"),
+        F.max("enh").alias("enhanced_beta"),
+        F.bool_and("cap_ok").alias("beta_cap_ok"),
+        F.max("delta").alias("delta"),
+        F.bool_or("gap").alias("delta_gap"),
+        F.max("classes").alias("classes"),
     )
     return out.withColumnRenamed(SA_NAME, "sa")
 

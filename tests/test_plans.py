@@ -45,6 +45,17 @@ def test_risk_report_and_release_plans_are_native(spark, tables):
     _check_native(_plan(an.suppress_small_classes(lower, S.RELEASE_QI, 15)))
 
 
+def test_disclosure_report_brings_classes_together_once(spark):
+    df = spark.createDataFrame([("x", 1, "u", 5), ("x", 1, "v", 5), (None, 2, "u", None)], "a string, b int, s string, t int")
+    report = risk.disclosure_report(df, ["a", "b"], ["s", "t"])
+    assert report.count() == 2
+    report.collect()
+    final = _plan(report).partition("== Initial Plan ==")[0]
+    keys = re.findall(r"(?<!, )Exchange hashpartitioning\((.*?), \d+\)", final)
+    # The counts of the cells, then the cells of each class.
+    assert len([k for k in keys if re.search(r"\ba#", k)]) == 2
+
+
 def test_filters_reach_the_scan(spark, sf001):
     df = read_table(spark, sf001, "mental_health").filter(F.col("participant_id").isNotNull()).select("participant_id")
     plan = _plan(df)

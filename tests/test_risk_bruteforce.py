@@ -60,10 +60,26 @@ def brute_force(rows):
 @given(rows=rows_strategy)
 def test_disclosure_report_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "a string, b int, s string")
-    got = risk.disclosure_report(df, ["a", "b"], ["s"]).first().asDict()
-    want = brute_force(rows)
+    _assert_measures(risk.disclosure_report(df, ["a", "b"], ["s"]).first().asDict(), brute_force(rows))
+
+
+def _assert_measures(got, want):
     for key, value in want.items():
         if isinstance(value, float):
             assert got[key] == pytest.approx(value, rel=1e-9, abs=1e-12), key
         else:
             assert got[key] == value, key
+
+
+def test_attributes_measured_together_match_brute_force(spark):
+    people = [
+        ("x", 1, "u", "p", None), ("x", 1, "u", "q", None), ("x", 1, "v", "q", None), ("x", 1, None, "r", None),
+        (None, None, "u", "p", None), (None, None, "v", "p", None), (None, None, "v", "q", None),
+        ("y", None, "w", "p", None), ("y", None, "v", "r", None), ("y", None, "v", "r", None),
+    ] * 2
+    df = spark.createDataFrame(people, "a string, b int, s string, t string, none string")
+    got = {r["sa"]: r.asDict() for r in risk.disclosure_report(df, ["a", "b"], ["s", "t", "none"]).collect()}
+    assert set(got) == {"s", "t", "none"}
+    for i, sa in enumerate(("s", "t", "none"), 2):
+        _assert_measures(got[sa], brute_force([(*p[:2], p[i]) for p in people]))
+    assert risk.disclosure_report(df.limit(0), ["a", "b"], ["s", "t"]).collect() == []
