masking_disclosure_check: answer masked values where they stand

Symptom: The check shuffled 308 MB and read back 343 MB for 0.01 GB of ratings.
Evidence: Every masked value was moved seven times: counted (58 MB), made distinct (34), put in order (28), grouped by range (28), joined with the values per rating (48), and joined with its own answer (48 and 49).
Fix: Masked values take their original and method along into the ranges and are scored there, so the distinct step and both joins of rows are gone. Nearest values in other ranges are added as rows, and one sort finds the neighbours on both sides instead of two. Many rows masked to one value are spread by their originals.
Effect: at 1 GB of input CPU 954 -> 705 s, shuffle 3.28 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.04 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 419 MB; at 6 GB of input CPU 5828 -> 3237 s, shuffle 16.53 -> 7.22 GB, spill 5.85 -> 2.91 GB, read 4.79 -> 5.00 GB, longest task 128 -> 116 s, peak JVM execution memory of a task 1946 -> 1946 MB; with hot keys, at 1 GB of input CPU 931 -> 752 s, shuffle 3.28 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.04 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 419 MB.

@@ -18,49 +18,51 @@ from discreet.session import job_dir
 from discreet.sources.tables import write_table
 
 
-def nearest_values(points: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+def nearest_values(points: DataFrame, values: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """For each distinct point, how far the nearest value is and how many rows hold one that near.
 
     ``points`` has the columns ``by`` and ``at``; ``values`` has ``by``, ``at``
     and ``n``, the rows with that value, each value once.  Adds ``distance``
     and ``near`` to the points.  Values below and above at the same distance
     both count.  A group without values gives NULL and 0.
+
+    ``keep`` names further columns of the points to return.  Then every row of
+    ``points`` is answered, also those with equal points.
     """
-    by = list(by)
-    known = values.select(*map(q, by), "at", F.struct("at", "n").alias("value"), F.lit(False).alias("asks"))
-    asked = points.select(*map(q, by), "at").distinct()
-    both = known.unionByName(asked.withColumns({"value": F.lit(None).cast(known.schema["value"].dataType), "asks": F.lit(True)}))
+    by, keep = list(by), list(keep)
+    known = values.select(*map(q, by), "at", F.struct("at", "n").alias("_value"))
+    asked = points.select(*map(q, by), "at", *map(q, keep)) if keep else points.select(*map(q, by), "at").distinct()
+    both = known.unionByName(asked, allowMissingColumns=True)
+    # By the kept columns too, so that many equal points need not share a
+    # partition.  The value they equal has NULL there and comes before them.
     # Stored, so that the edges below belong to the same partitions.
-    ranged = both.repartitionByRange(*map(q, by), "at").withColumn("part", F.spark_partition_id())
+    ranged = both.repartitionByRange(*map(q, by), "at", *map(q, keep)).withColumn("part", F.spark_partition_id())
     ranged = write_table(ranged, job_dir(points.sparkSession, "nearest-values"))
 
-    up, down = (Window.partitionBy("part", *map(q, by)).orderBy(order) for order in (F.asc("at"), F.desc("at")))
     # One row per partition and group: the nearest values in the partitions before and after.
-    edges = ranged.groupBy("part", *map(q, by)).agg(F.min("value").alias("least"), F.max("value").alias("most"))
+    edges = ranged.groupBy("part", *map(q, by)).agg(F.min("_value").alias("least"), F.max("_value").alias("most"))
     before, after = (
         Window.partitionBy(*map(q, by)).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         for order in (F.asc("part"), F.desc("part"))
     )
-    edges = edges.select(
-        F.col("part").alias("_part"), *(F.col(q(c)).alias(f"_{c}") for c in by),
-        F.last("most", ignorenulls=True).over(before).alias("edge_below"),
-        F.last("least", ignorenulls=True).over(after).alias("edge_above"),
-    )
-    inside = ranged.select(
-        "*", F.last("value", ignorenulls=True).over(up).alias("in_below"), F.last("value", ignorenulls=True).over(down).alias("in_above")
-    ).where("asks")
-    same = F.col("part") == F.col("_part")
-    for c in by:
-        same = same & F.col(q(c)).eqNullSafe(F.col(q(f"_{c}")))
-    sides = inside.join(edges, same).select(
-        *map(q, by), "at", F.coalesce("in_below", "edge_below").alias("below"), F.coalesce("in_above", "edge_above").alias("above")
+    beside = F.array(F.last("most", ignorenulls=True).over(before), F.last("least", ignorenulls=True).over(after))
+    edges = edges.select("part", *map(q, by), beside.alias("beside")).select("part", *map(q, by), F.explode("beside").alias("_value"))
+    edges = edges.where("_value is not null").withColumn("at", F.col("_value.at"))
+    # A value comes before the points that equal it, so one order serves both sides.
+    row = f"ignore nulls over (partition by {', '.join(['part', *map(q, by)])} order by at, _value is null)"
+    sides = (
+        ranged.unionByName(edges, allowMissingColumns=True)
+        .select("*", F.expr(f"last(_value) {row}").alias("below"), F.expr(f"lead(_value) {row}").alias("above"))
+        .where("_value is null")
     )
     under, over = F.col("at") - F.col("below.at"), F.col("above.at") - F.col("at")
     distance = F.least(under, over)
     count = lambda side, gap: F.when(gap == distance, F.col(f"{side}.n")).otherwise(0)
     # A value that equals the point is its neighbour on both sides.
     near = F.when(distance == 0, F.col("below.n")).otherwise(F.coalesce(count("below", under), F.lit(0)) + F.coalesce(count("above", over), F.lit(0)))
-    return sides.select(*map(q, by), "at", distance.alias("distance"), F.coalesce(near, F.lit(0)).cast("long").alias("near"))
+    return sides.select(
+        *map(q, by), "at", *map(q, keep), distance.alias("distance"), F.coalesce(near, F.lit(0)).cast("long").alias("near")
+    )
 
 
 def linkage_risk(masked: DataFrame, group: str, method: str, unmasked: str, max_categories: int) -> DataFrame:
@@ -82,13 +84,17 @@ def linkage_risk(masked: DataFrame, group: str, method: str, unmasked: str, max_
     values = cells.where((F.col(q(method)) == unmasked) & F.col("original").isNotNull()).select(
         q(group), F.col("original").alias("at"), "n"
     )
-    kinds = values.groupBy(F.col(q(group)).alias("_group")).agg(F.count("*").alias("kinds"))
+    # One row per group.
+    kinds = F.broadcast(values.groupBy(F.col(q(group)).alias("_group")).agg(F.count("*").alias("kinds")))
     used = cells.join(kinds, F.col(q(group)) == F.col("_group"), "left").where(
         (F.col(q(method)) == unmasked) | (F.col("kinds") > max_categories)
     )
-    near = nearest_values(cells.where("value is not null").select(q(group), F.col("value").alias("at")), values, [group])
-    near = near.select(F.col(q(group)).alias("_near_group"), F.col("at").alias("_at"), "distance", "near")
-    linked = used.join(near, (F.col(q(group)) == F.col("_near_group")) & (F.col("value") == F.col("_at")), "left")
-    hit = F.when(F.abs(F.col("original") - F.col("value")) == F.col("distance"), F.col("n") / F.col("near")).otherwise(0.0)
-    found = linked.groupBy(q(group), q(method)).agg(F.sum("n").alias("records"), F.sum(hit).alias("expected_hits"))
+    # Masked values take their originals along, so no answer has to be joined back.
+    linkable = F.col(q(group)).isNotNull() & F.col("value").isNotNull()
+    near = nearest_values(used.where(linkable).withColumnRenamed("value", "at"), values, [group], ["original", method, "n"])
+    hit = F.when(F.abs(F.col("original") - F.col("at")) == F.col("distance"), F.col("n") / F.col("near")).otherwise(0.0)
+    linked = near.select(q(group), q(method), "n", hit.alias("hits")).unionByName(
+        used.where(~linkable).select(q(group), q(method), "n", F.lit(0.0).alias("hits"))
+    )
+    found = linked.groupBy(q(group), q(method)).agg(F.sum("n").alias("records"), F.sum("hits").alias("expected_hits"))
     return found.select("*", F.try_divide("expected_hits", "records").alias("rate"))

@@ -40,6 +40,33 @@ def test_linkage_equals_comparing_all_values(spark, parts):
     assert got == expected
 
 
+def test_linkage_of_shared_and_missing_values_needs_no_join_of_rows(spark):
+    xs = [float(x) for x in range(60)]
+    rows = [("r", "as is", x, x) for x in xs] + [("r", "same", x, 30.0) for x in xs] + [("r", "hidden", x, None) for x in xs]
+    rows += [("r", "between", x, 30.5) for x in xs] + [(None, "as is", 1.0, 1.0), ("empty", "as is", None, None)]
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        table = spark.createDataFrame(rows * 2, "rating string, method string, original double, value double")
+        risks = linkage_risk(table, "rating", "method", "as is", 25)
+        got = {tuple(r)[:2]: tuple(r)[2:4] for r in risks.collect()}
+        plan = risks._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {
+        ("r", "as is"): (120, 60.0), ("r", "same"): (120, 1.0), ("r", "hidden"): (120, 0.0), ("r", "between"): (120, 1.0),
+        (None, "as is"): (2, 0.0), ("empty", "as is"): (0, 0.0),
+    }
+    assert "SortMergeJoin" not in plan
+
+
 def test_joint_classes_of_two_releases(spark):
     a = spark.createDataFrame([(i, "x" if i < 4 else None) for i in range(8)], "id int, u string")
     b = spark.createDataFrame([(i, "*" if i % 4 else "1") for i in range(1, 10)], "id int, v string")
