multilevel_lattice_scan: merge generalized classes without shuffling them again

Symptom: The scan shuffled 1,142 MB for 0.01 GB of demographics.
Evidence: After every two attributes all generalized classes were shuffled to merge equal ones: 53, 252 and 805 MB. The last shuffle moved 14.4 million rows only to count them.
Fix: After three of the six attributes, classes meet once by their labels so far. The other attributes are expanded and merged in the same tasks. As classes still multiply there, they are dealt over three times as many partitions.
Effect: at 1 GB of input CPU 480 -> 414 s, shuffle 3.01 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 688 -> 236 MB; at 6 GB of input CPU 668 -> 660 s, shuffle 5.86 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 755 -> 302 MB; with hot keys, at 1 GB of input CPU 475 -> 392 s, shuffle 3.01 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 688 -> 236 MB.

@@ -386,9 +386,11 @@ def level_lattice_scan(lt: LevelTable, k: int, max_suppression_pct: float) -> Da
 
     The level table is expanded one QI at a time (each class once per level
     of that QI, labels taken from a per-QI label array) and re-aggregated
-    after each step, with partial aggregation on the map side.  The work is
-    bounded by classes times states, never by rows, and the generated code
-    stays small however many states there are.  The result has one ``INT``
+    after each step, with partial aggregation on the map side.  Half-way,
+    classes are brought together by their labels so far; the other QIs are
+    expanded and merged there without another shuffle.  The work is bounded
+    by classes times states, never by rows, and the generated code stays
+    small however many states there are.  The result has one ``INT``
     level column per QI (named as the QI), ``classes``, ``k``,
     ``failing_rows`` and ``passes``.
     """
@@ -404,6 +406,11 @@ def level_lattice_scan(lt: LevelTable, k: int, max_suppression_pct: float) -> Da
     fan_out = 1
     for i in range(n):
         rest = [f"_a{j}" for j in range(i + 1, n)]
+        if i == (n + 1) // 2:
+            # From here on, only classes with equal labels so far can merge.
+            # They still multiply in their tasks, so there are more of these.
+            parts = int(cur.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            cur = cur.repartition(parts * (lt.top(qi[i]) + 1), *keys)
         cur = cur.select(*keys, F.posexplode(f"_a{i}").alias(f"_v{i}", f"_l{i}"), *rest, "_c")
         keys += [f"_v{i}", f"_l{i}"]
         fan_out *= lt.top(qi[i]) + 1

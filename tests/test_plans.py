@@ -3,7 +3,9 @@ exchange for the screening table, pruned scans."""
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,21 @@ def test_disclosure_report_brings_classes_together_once(spark):
     assert len([k for k in keys if re.search(r"\ba#", k)]) == 2
 
 
+def test_lattice_scan_merges_the_last_labels_in_place(spark):
+    rows = [(a, b, c) for a in (None, "x", "y") for b in (1, 2) for c in (None, 5, 6, 7) if (a, b) != ("y", 2)] + [("x", 1, 5)] * 3
+    qi = ["a", "b", "c"]
+    scan = an.level_lattice_scan(an.star_level_table(spark.createDataFrame(rows, "a string, b int, c int"), qi), 3, 60)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in scan.collect()}
+    expected = {}
+    for levels in itertools.product((0, 1), repeat=3):
+        sizes = Counter(tuple("*" if up else x for x, up in zip(r, levels)) for r in rows).values()
+        failing = sum(n for n in sizes if n < 3)
+        expected[levels] = (len(sizes), min(sizes), failing, 100 * failing <= 60 * len(rows) and max(sizes) >= 3)
+    assert got == expected
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(scan))
+    assert keys and not [k for k in keys if "_l2#" in k]
+
+
 def test_filters_reach_the_scan(spark, sf001):
     df = read_table(spark, sf001, "mental_health").filter(F.col("participant_id").isNotNull()).select("participant_id")
     plan = _plan(df)
